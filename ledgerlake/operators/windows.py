@@ -24,15 +24,20 @@ from pyspark.sql import functions as F
 def trailing_counts(df: DataFrame, key: str, ts_col: str, seconds: int,
                     value_col: str | None = None,
                     count_name: str = "window_count",
-                    sum_name: str | None = None) -> DataFrame:
+                    sum_name: str | None = None, exact_time: bool = False) -> DataFrame:
     """Add, per row, how many rows of the same ``key`` fall in [s - seconds, s].
 
     ``s`` is the row's whole epoch second; rows in the same second (peers)
     are included.  With ``value_col`` and ``sum_name`` the sum of that
     column over the same frame is added too.  Rows with a NULL time or key
-    get NULL counts.
+    get NULL counts.  With ``exact_time`` the frame is [t - seconds, t] on
+    microsecond timestamps instead of whole seconds.
     """
-    sec = F.unix_timestamp(F.col(ts_col))
+    if exact_time:
+        sec = F.unix_micros(F.col(ts_col))
+        seconds = int(seconds) * 1_000_000
+    else:
+        sec = F.unix_timestamp(F.col(ts_col))
     keyed = df.withColumn("_w_sec", sec)
 
     aggs = [F.count(F.lit(1)).alias("_w_n")]

@@ -53,8 +53,9 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
-    ``spark.checkpoint.dir`` is read from the session.  Only when it is unset
-    (a local run) is a fresh folder created for this session.
+    ``spark.checkpoint.dir`` is read from the session.  Only a local-mode
+    session without it (tests, a laptop) gets a fresh folder of its own; on
+    a cluster the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
@@ -64,6 +65,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     if sc_dir:
         return sc_dir
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     local = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local
