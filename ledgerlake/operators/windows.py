@@ -46,13 +46,13 @@ def trailing_counts(df: DataFrame, key: str, ts_col: str, seconds: int,
     per_second = (keyed.where(F.col("_w_sec").isNotNull() & F.col(key).isNotNull())
                        .groupBy(key, "_w_sec").agg(*aggs))
 
-    bucket = F.floor(F.col("_w_sec") / F.lit(seconds)).cast("long")
-    own = per_second.withColumn("_w_bucket", bucket).withColumn("_w_own", F.lit(True))
-    ctx = (per_second.withColumn("_w_bucket", bucket + 1)
-                     .withColumn("_w_own", F.lit(False)))
+    own = F.floor(F.col("_w_sec") / F.lit(seconds)).cast("long")
+    # Each second sits in its own bucket and, as context, in the next one.
+    placed = per_second.select("*", F.explode(F.array(own, own + 1)).alias("_w_bucket"))
+    placed = placed.withColumn("_w_own", F.col("_w_bucket") == own)
     frame = (Window.partitionBy(key, "_w_bucket").orderBy("_w_sec")
                    .rangeBetween(-seconds, 0))
-    totals = own.unionByName(ctx).withColumn("_w_cnt", F.sum("_w_n").over(frame))
+    totals = placed.withColumn("_w_cnt", F.sum("_w_n").over(frame))
     cols = [key, "_w_sec", F.col("_w_cnt").alias(count_name)]
     if value_col is not None and sum_name:
         totals = totals.withColumn("_w_sum", F.sum("_w_v").over(frame))

@@ -1,7 +1,8 @@
 """DuckDB SQL that states independently what some queries return.
 
-Each ``<query>.sql`` file runs over the bronze tables registered as views
-under their own names and is compared with the Spark job in the tests.
+Each ``<query>.sql`` file beside this module runs over the bronze tables
+registered as views under their own names (UTC timestamps, as_of
+2025-01-01 00:00:00) and is compared with the Spark job in the tests.
 """
 
 from __future__ import annotations
