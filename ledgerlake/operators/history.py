@@ -12,8 +12,8 @@ returns the whole new dimension in one plan:
   version;
 * each change closes the version before it and opens a new one.
 
-Surrogate keys of existing versions never change; new versions receive
-``max(existing) + rank`` in (effective_from, key) order, computed without a
+Surrogate keys of existing versions never change; new versions receive dense
+keys after the current maximum, assigned without range sampling or a
 single-partition window (see :func:`assign_surrogate_keys`).
 """
 
@@ -35,29 +35,38 @@ ACCOUNT_DIM_COLUMNS = ["account_id", "customer_id", "account_type", "account_sta
 
 
 def assign_surrogate_keys(df: DataFrame, order_cols: list, sk_col: str,
-                          start: F.Column | int = 1) -> DataFrame:
-    """Add ``sk_col`` = start + global position of each row in ``order_cols`` order.
-
-    The rows are range-partitioned on the order, numbered within each
-    partition, and shifted by the row counts of the partitions before it.
-    Because partitions are contiguous ranges of one total order, the result
-    equals a global ``row_number`` whatever the range bounds are, and the
-    only single-task step sums one count per partition.
+                          start: F.Column | int = 1, partition_col: str | None = None,
+                          partitions: int | None = None) -> DataFrame:
+    """Add ``sk_col``: dense unique keys start, start + 1, ... for the rows of ``df``.
+
+    Rows are hash-partitioned (on ``partition_col``, default the first
+    order column) into a fixed number of partitions and sorted inside each;
+    a row's key is the number of rows in earlier partitions plus its
+    position in its own.  Positions come from ``monotonically_increasing_id``
+    (partition index in the high bits), the per-partition counts are one
+    small broadcast table, and the shuffle is shared by both branches, so
+    no task ever sees more than its own partition and no range sampling or
+    global window is needed.  The same input always gets the same keys.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(*order).withColumn("_sk_pid", F.spark_partition_id())
-    local = Window.partitionBy("_sk_pid").orderBy(*order)
-    ranged = ranged.withColumn("_sk_local", F.row_number().over(local))
-    counts = ranged.groupBy("_sk_pid").agg(F.count(F.lit(1)).alias("_sk_n"))
-    # One row per partition: the window below sees only a few thousand rows.
+    part = partition_col or (order_cols[0] if isinstance(order_cols[0], str) else None)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartition(n, F.col(part)) if part else df.repartition(n)
+    ranged = spread.sortWithinPartitions(*order).withColumn(
+        "_sk_mid", F.monotonically_increasing_id())
+    pid = F.shiftright(F.col("_sk_mid"), 33)
+    local = F.col("_sk_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = ranged.groupBy(pid.alias("_sk_pid")).agg(F.count(F.lit(1)).alias("_sk_n"))
+    # One row per partition: this window sees only a few hundred rows.
     offsets = counts.withColumn(
         "_sk_off", F.coalesce(F.sum("_sk_n").over(
             Window.orderBy("_sk_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    out = ranged.join(F.broadcast(offsets.select("_sk_pid", "_sk_off")), "_sk_pid")
-    out = out.withColumn(sk_col, (start_col + F.col("_sk_off") + F.col("_sk_local") - 1)
+    out = ranged.withColumn("_sk_pid", pid).withColumn("_sk_local", local).join(
+        F.broadcast(offsets.select("_sk_pid", "_sk_off")), "_sk_pid")
+    out = out.withColumn(sk_col, (start_col + F.col("_sk_off") + F.col("_sk_local"))
                          .cast(LongType()))
-    return out.drop("_sk_pid", "_sk_local", "_sk_off")
+    return out.drop("_sk_pid", "_sk_local", "_sk_off", "_sk_mid")
 
 
 def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list[str],
@@ -69,6 +78,7 @@ def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list
     """
     incoming = (states.select(*columns, F.col(time_col).alias("effective_from"))
                       .dropDuplicates([key, "effective_from"]))
+    first_build = dim is None
     if dim is None:
         spark = states.sparkSession
         dim = spark.createDataFrame([], incoming.schema.add(sk_col, LongType())
@@ -93,9 +103,15 @@ def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list
 
     kept = versions.where(F.col(sk_col).isNotNull())
     new = versions.where(F.col(sk_col).isNull()).drop(sk_col)
-    start = dim.agg(F.coalesce(F.max(sk_col), F.lit(0)) + 1).first()[0]
-    new = assign_surrogate_keys(new, [F.col("effective_from").asc_nulls_first(), F.col(key)],
-                                sk_col, int(start))
+    if first_build:
+        new = assign_surrogate_keys(new, [key, F.col("effective_from").asc_nulls_first()],
+                                    sk_col, 1)
+    else:
+        # Next free key, as a one-row broadcast, so the plan stays lazy.
+        nxt = dim.agg((F.coalesce(F.max(sk_col), F.lit(0)) + 1).alias("_sk_start"))
+        new = assign_surrogate_keys(new.crossJoin(F.broadcast(nxt)),
+                                    [key, F.col("effective_from").asc_nulls_first()],
+                                    sk_col, F.col("_sk_start")).drop("_sk_start")
     ordered = [sk_col, *columns, "effective_from", "effective_to", "is_current"]
     return closed.select(*ordered).unionByName(kept.select(*ordered)) \
                  .unionByName(new.select(*ordered))

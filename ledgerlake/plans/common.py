@@ -41,3 +41,56 @@ class Layers:
     @cached_property
     def cards(self) -> DataFrame:
         return cleanse.credit_cards_clean(self.bronze.credit_cards, self.as_of)
+
+
+def touching(df: DataFrame, id_col: str, subject_ids: DataFrame,
+             owner_col: str = "customer_id") -> DataFrame:
+    """All extracts of every record that ever belonged to one of the subjects.
+
+    Cleaning keeps the newest extract per record and a customer's velocity
+    depends only on that customer's records, so silver rows of the subjects
+    computed from this restriction equal the unrestricted ones; the semi
+    joins against the (small) subject list run before any shuffle of the
+    large table.
+    """
+    ids = df.join(subject_ids, owner_col, "left_semi").select(id_col).distinct()
+    return df.join(ids, id_col, "left_semi")
+
+
+class SubjectLayers(Layers):
+    """Layers whose bronze tables are restricted to a set of customers."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, subject_ids: DataFrame,
+                 as_of=None):
+        super().__init__(spark, source_dir, as_of)
+        self.subjects = subject_ids.select("customer_id").where(
+            subject_ids["customer_id"].isNotNull()).distinct()
+        self._ids = {"customers": "customer_id", "accounts": "account_id",
+                     "bank_transactions": "transaction_id", "loans": "loan_id",
+                     "credit_cards": "card_id"}
+
+    def table(self, name: str) -> DataFrame:
+        df = self.bronze.table(name)
+        if name in self._ids:
+            return touching(df, self._ids[name], self.subjects)
+        return df
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return cleanse.customers_clean(self.table("customers"), self.as_of)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return cleanse.accounts_clean(self.table("accounts"), self.as_of)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return cleanse.transactions_clean(self.table("bank_transactions"), self.as_of)
+
+    @cached_property
+    def loans(self) -> DataFrame:
+        return cleanse.loans_clean(self.table("loans"), self.as_of)
+
+    @cached_property
+    def cards(self) -> DataFrame:
+        return cleanse.credit_cards_clean(self.table("credit_cards"), self.as_of)

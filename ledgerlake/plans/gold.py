@@ -65,8 +65,10 @@ def customer_base_profile(spark: SparkSession, source_dir: str, as_of=None) -> D
 def customer_financial_summary(spark: SparkSession, source_dir: str, as_of=None,
                                ids: DataFrame | None = None) -> DataFrame:
     """Financial summary fields for a set of customers (default: privacy subjects)."""
-    layers = Layers(spark, source_dir, as_of)
-    wanted = ids if ids is not None else layers.bronze.privacy_requests.select("customer_id")
+    from ledgerlake.plans.common import SubjectLayers
+    bronze = Layers(spark, source_dir, as_of).bronze
+    wanted = ids if ids is not None else bronze.privacy_requests.select("customer_id")
+    layers = SubjectLayers(spark, source_dir, wanted, as_of)
     return customer.customer_financial_summary(build_customer_360(layers), wanted)
 
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import history, privacy
-from ledgerlake.plans.common import Layers
+from ledgerlake.plans.common import Layers, SubjectLayers
 from ledgerlake.streaming import scoring
 
 
 def export_customer_data(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Everything held about access and portability subjects, as JSON records."""
-    layers = Layers(spark, source_dir, as_of)
-    subj = privacy.subjects(layers.bronze.privacy_requests, "ACCESS", "PORTABILITY")
-    dim_c = history.scd2_customer(layers.bronze.customers).where("is_current")
-    dim_a = history.scd2_account(layers.bronze.accounts).where("is_current")
+    requests = Layers(spark, source_dir, as_of).bronze.privacy_requests
+    subj = privacy.subjects(requests, "ACCESS", "PORTABILITY")
+    layers = SubjectLayers(spark, source_dir, subj, as_of)
+    dim_c = history.scd2_customer(layers.table("customers")).where("is_current")
+    dim_a = history.scd2_account(layers.table("accounts")).where("is_current")
     return privacy.export_customer_data(subj, [
         ("personal", "dim_customer", dim_c),
         ("accounts", "dim_account", dim_a),
@@ -24,21 +25,30 @@ def export_customer_data(spark: SparkSession, source_dir: str, as_of=None) -> Da
     ])
 
 
+def _erasure_layers(spark: SparkSession, source_dir: str, as_of=None) -> SubjectLayers:
+    requests = Layers(spark, source_dir, as_of).bronze.privacy_requests
+    return SubjectLayers(spark, source_dir, privacy.subjects(requests, "ERASURE"), as_of)
+
+
 def _holds(layers: Layers) -> DataFrame:
-    scored = scoring.score_batch(layers.bronze.bank_transactions)
+    # Scoring needs every row of a subject (their own velocity), which the
+    # restriction keeps: it selects by customer, not by time.
+    txns = layers.bronze.bank_transactions.join(
+        privacy.subjects(layers.bronze.privacy_requests, "ERASURE"), "customer_id", "left_semi")
+    scored = scoring.score_batch(txns)
     return privacy.legal_holds(layers.bronze.privacy_requests, layers.loans, scored,
                                layers.as_of)
 
 
 def legal_holds(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Whether an open loan or a recent high fraud alert blocks each erasure."""
-    return _holds(Layers(spark, source_dir, as_of))
+    return _holds(_erasure_layers(spark, source_dir, as_of))
 
 
 def anonymize_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Log of open erasure requests carried out (or held) against the customer history."""
-    layers = Layers(spark, source_dir, as_of)
-    dim_c = history.scd2_customer(layers.bronze.customers)
+    layers = _erasure_layers(spark, source_dir, as_of)
+    dim_c = history.scd2_customer(layers.table("customers"))
     return privacy.anonymize_customers(layers.bronze.privacy_requests, dim_c, _holds(layers),
                                        as_of)
 
@@ -46,10 +56,11 @@ def anonymize_customers(spark: SparkSession, source_dir: str, as_of=None) -> Dat
 def anonymized_customer_dimension(spark: SparkSession, source_dir: str,
                                   as_of=None) -> DataFrame:
     """The customer history after erasure of every unheld open request."""
-    layers = Layers(spark, source_dir, as_of)
+    layers = _erasure_layers(spark, source_dir, as_of)
     dim_c = history.scd2_customer(layers.bronze.customers)
-    log = privacy.anonymize_customers(layers.bronze.privacy_requests, dim_c, _holds(layers),
-                                      as_of)
+    log = privacy.anonymize_customers(layers.bronze.privacy_requests,
+                                      history.scd2_customer(layers.table("customers")),
+                                      _holds(layers), as_of)
     erase = log.where("method = 'ANONYMIZED'").select("customer_id")
     return privacy.anonymize_dimension(dim_c, erase, as_of)
 
@@ -80,10 +91,10 @@ def erasure_sla(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
 
 def subject_footprint(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Customer and account versions and transactions held per erasure subject."""
-    layers = Layers(spark, source_dir, as_of)
+    layers = _erasure_layers(spark, source_dir, as_of)
     return privacy.subject_footprint(layers.bronze.privacy_requests,
-                                     history.scd2_customer(layers.bronze.customers),
-                                     history.scd2_account(layers.bronze.accounts),
+                                     history.scd2_customer(layers.table("customers")),
+                                     history.scd2_account(layers.table("accounts")),
                                      layers.transactions)
 
 
