@@ -130,11 +130,24 @@ VELOCITY_SECONDS = 86400
 HIGH_VELOCITY_COUNT = 20
 
 
-def transactions_derived(txns: DataFrame, as_of=None) -> DataFrame:
+VELOCITY_COLUMNS = ["transactions_24h", "amount_24h", "has_high_velocity"]
+
+
+def transactions_derived(txns: DataFrame, as_of=None, velocity: bool = True) -> DataFrame:
+    """Deduplicated transactions with derived columns.
+
+    ``velocity=False`` leaves out the three 24-hour velocity columns for
+    consumers that do not read them; the rows are the same, since no drop
+    rule depends on velocity, and the velocity window is then not computed.
+    """
     t = latest_per_key(txns, "transaction_id")
-    t = trailing_counts(t, "customer_id", "transaction_date", VELOCITY_SECONDS,
-                        value_col="amount", count_name="transactions_24h",
-                        sum_name="amount_24h")
+    if velocity:
+        t = trailing_counts(t, "customer_id", "transaction_date", VELOCITY_SECONDS,
+                            value_col="amount", count_name="transactions_24h",
+                            sum_name="amount_24h")
+    else:
+        t = t.withColumns({"transactions_24h": F.lit(None).cast("bigint"),
+                           "amount_24h": F.lit(None).cast("double")})
     ts, amount = F.col("transaction_date"), F.col("amount")
     t = t.withColumns({
         "transaction_hour": F.hour(ts),
@@ -156,15 +169,17 @@ def transactions_derived(txns: DataFrame, as_of=None) -> DataFrame:
         "merchant_name_clean": F.upper(F.trim(
             F.regexp_replace("merchant_name", r"[^A-Za-z0-9 ]", ""))),
         "silver_updated_at": ts_lit(as_of),
-    }).select(*txns.columns, "transaction_hour", "transaction_day_of_week",
-              "transaction_month", "is_weekend", "is_night_transaction", "amount_category",
-              "transaction_risk_flag", "transactions_24h", "amount_24h", "has_high_velocity",
-              "merchant_name_clean", "silver_updated_at")
+    })
+    cols = [*txns.columns, "transaction_hour", "transaction_day_of_week", "transaction_month",
+            "is_weekend", "is_night_transaction", "amount_category", "transaction_risk_flag",
+            "transactions_24h", "amount_24h", "has_high_velocity", "merchant_name_clean",
+            "silver_updated_at"]
+    return t.select(*[c for c in cols if velocity or c not in VELOCITY_COLUMNS])
 
 
-def transactions_clean(txns: DataFrame, as_of=None) -> DataFrame:
+def transactions_clean(txns: DataFrame, as_of=None, velocity: bool = True) -> DataFrame:
     """Silver transactions with calendar fields, risk flags and 24-hour velocity."""
-    return apply_expectations(transactions_derived(txns, as_of), TRANSACTION_RULES)
+    return apply_expectations(transactions_derived(txns, as_of, velocity), TRANSACTION_RULES)
 
 
 def transactions_completed(clean: DataFrame) -> DataFrame:

@@ -34,6 +34,12 @@ class Layers:
     def transactions(self) -> DataFrame:
         return cleanse.transactions_clean(self.bronze.bank_transactions, self.as_of)
 
+    @cached_property
+    def transactions_lean(self) -> DataFrame:
+        """Silver transactions without the 24-hour velocity columns (same rows)."""
+        return cleanse.transactions_clean(self.bronze.bank_transactions, self.as_of,
+                                          velocity=False)
+
     @cached_property
     def loans(self) -> DataFrame:
         return cleanse.loans_clean(self.bronze.loans, self.as_of)
@@ -87,6 +93,11 @@ class SubjectLayers(Layers):
     def transactions(self) -> DataFrame:
         return cleanse.transactions_clean(self.table("bank_transactions"), self.as_of)
 
+    @cached_property
+    def transactions_lean(self) -> DataFrame:
+        return cleanse.transactions_clean(self.table("bank_transactions"), self.as_of,
+                                          velocity=False)
+
     @cached_property
     def loans(self) -> DataFrame:
         return cleanse.loans_clean(self.table("loans"), self.as_of)

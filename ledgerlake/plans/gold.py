@@ -19,7 +19,7 @@ def customer_account_metrics(spark: SparkSession, source_dir: str, as_of=None) -
 def customer_transaction_metrics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Per-customer rollup of the last 90 days of silver transactions."""
     return customer.customer_transaction_metrics(
-        Layers(spark, source_dir, as_of).transactions, as_of)
+        Layers(spark, source_dir, as_of).transactions_lean, as_of)
 
 
 def customer_loan_metrics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -36,7 +36,7 @@ def build_customer_360(layers: Layers) -> DataFrame:
     unscored = customer.customer_360_unscored(
         layers.customers,
         customer.customer_account_metrics(layers.accounts),
-        customer.customer_transaction_metrics(layers.transactions, layers.as_of),
+        customer.customer_transaction_metrics(layers.transactions_lean, layers.as_of),
         customer.customer_loan_metrics(layers.loans),
         customer.customer_card_metrics(layers.cards))
     return customer.customer_scores(unscored)
@@ -98,12 +98,12 @@ def customer_fraud_profiles(spark: SparkSession, source_dir: str, as_of=None) ->
 
 def fraud_analytics_daily(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Daily fraud counts, volumes, customers and rates, newest day first."""
-    return fraud.fraud_analytics_daily(Layers(spark, source_dir, as_of).transactions)
+    return fraud.fraud_analytics_daily(Layers(spark, source_dir, as_of).transactions_lean)
 
 
 def merchant_fraud_analysis(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Merchants with at least ten transactions rated by fraud rate."""
-    return fraud.merchant_fraud_analysis(Layers(spark, source_dir, as_of).transactions)
+    return fraud.merchant_fraud_analysis(Layers(spark, source_dir, as_of).transactions_lean)
 
 
 def top_high_risk_merchants(spark: SparkSession, source_dir: str, as_of=None,
@@ -115,21 +115,22 @@ def top_high_risk_merchants(spark: SparkSession, source_dir: str, as_of=None,
 
 def score_fraud_rules(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """The simple service fraud rule applied to every silver transaction."""
-    return fraud.score_fraud_rules(Layers(spark, source_dir, as_of).transactions)
+    return fraud.score_fraud_rules(Layers(spark, source_dir, as_of).transactions_lean)
 
 
 # ---------------------------------------------------------------- summaries
 
 def transactions_summary_daily(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Completed non-fraud activity per customer, account and UTC day."""
-    completed = cleanse.transactions_completed(Layers(spark, source_dir, as_of).transactions)
+    txns = Layers(spark, source_dir, as_of).transactions_lean
+    completed = cleanse.transactions_completed(txns)
     return summaries.transactions_summary_daily(completed)
 
 
 def running_balance(spark: SparkSession, source_dir: str, as_of=None,
                     opening: DataFrame | None = None) -> DataFrame:
     """Balance after each completed transaction from an opening balance (default 0)."""
-    txns = Layers(spark, source_dir, as_of).transactions
+    txns = Layers(spark, source_dir, as_of).transactions_lean
     completed = txns.where(F.col("status") == "Completed")
     return summaries.running_balance(completed, opening)
 
@@ -147,7 +148,8 @@ def credit_cards_portfolio_summary(spark: SparkSession, source_dir: str,
 
 def transaction_type_daily(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Daily totals by transaction type over the last 30 days."""
-    return summaries.transaction_type_daily(Layers(spark, source_dir, as_of).transactions, as_of)
+    txns = Layers(spark, source_dir, as_of).transactions_lean
+    return summaries.transaction_type_daily(txns, as_of)
 
 
 def account_accruals(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -184,7 +186,7 @@ def customer_holdings(spark: SparkSession, source_dir: str, as_of=None) -> DataF
 def recent_transactions(spark: SparkSession, source_dir: str, as_of=None, days: int = 30,
                         k: int = 20) -> DataFrame:
     """Each customer's latest k transactions of the last ``days`` days."""
-    return service.recent_transactions(Layers(spark, source_dir, as_of).transactions,
+    return service.recent_transactions(Layers(spark, source_dir, as_of).transactions_lean,
                                        as_of, days, k)
 
 

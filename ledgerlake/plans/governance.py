@@ -43,7 +43,7 @@ def accounts_masked(spark: SparkSession, source_dir: str, as_of=None,
 def transactions_masked(spark: SparkSession, source_dir: str, as_of=None,
                         who: Principal = ANALYST) -> DataFrame:
     """Silver transactions with amounts and fraud score masked for ``who``."""
-    return governance.transactions_masked(Layers(spark, source_dir, as_of).transactions, who)
+    return governance.transactions_masked(Layers(spark, source_dir, as_of).transactions_lean, who)
 
 
 def fraud_alerts_masked(spark: SparkSession, source_dir: str, as_of=None,
@@ -80,7 +80,7 @@ def transactions_secure(spark: SparkSession, source_dir: str, as_of=None,
     """Silver transactions ``who`` may see (bronze columns)."""
     layers = Layers(spark, source_dir, as_of)
     _, dim_a = _dims(layers)
-    txns = layers.transactions.select(*layers.bronze.bank_transactions.columns)
+    txns = layers.transactions_lean.select(*layers.bronze.bank_transactions.columns)
     return governance.transactions_secure(txns, dim_a, who, as_of)
 
 

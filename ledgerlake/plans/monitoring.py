@@ -45,7 +45,7 @@ def layer_coverage(spark: SparkSession, source_dir: str, as_of=None) -> DataFram
     return quality.layer_coverage({
         "customers": (b.customers, layers.customers),
         "accounts": (b.accounts, layers.accounts),
-        "bank_transactions": (b.bank_transactions, layers.transactions),
+        "bank_transactions": (b.bank_transactions, layers.transactions_lean),
         "loans": (b.loans, layers.loans),
         "credit_cards": (b.credit_cards, layers.cards),
     })
@@ -94,7 +94,7 @@ def compact_transactions_table(spark: SparkSession, source_dir: str, as_of=None)
     """
     layers = Layers(spark, source_dir, as_of)
     cols = layers.bronze.bank_transactions.columns
-    silver = layers.transactions.select(*cols)
+    silver = layers.transactions_lean.select(*cols)
     return (silver.repartitionByRange(F.col("customer_id"), F.col("transaction_date"))
                   .sortWithinPartitions("customer_id", "transaction_date"))
 
@@ -106,7 +106,7 @@ def silver_subsets(spark: SparkSession, source_dir: str, as_of=None) -> dict[str
         "customers_kyc_validated": cleanse.customers_kyc_validated(layers.customers),
         "customers_premium": cleanse.customers_premium(layers.customers),
         "accounts_active": cleanse.accounts_active(layers.accounts),
-        "transactions_completed": cleanse.transactions_completed(layers.transactions),
+        "transactions_completed": cleanse.transactions_completed(layers.transactions_lean),
         "loans_active": cleanse.loans_active(layers.loans),
         "credit_cards_active": cleanse.credit_cards_active(layers.cards),
     }

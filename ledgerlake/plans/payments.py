@@ -32,7 +32,7 @@ def payment_status_history(spark: SparkSession, source_dir: str, as_of=None) ->
 def merchant_settlement(spark: SparkSession, source_dir: str, as_of=None,
                         schedule: str = "T+2") -> DataFrame:
     """Merchant payouts by payout date after the card fee."""
-    return payments.merchant_settlement(Layers(spark, source_dir, as_of).transactions, schedule)
+    return payments.merchant_settlement(Layers(spark, source_dir, as_of).transactions_lean, schedule)
 
 
 def high_risk_crypto_transactions(spark: SparkSession, source_dir: str,

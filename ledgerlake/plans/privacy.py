@@ -95,7 +95,7 @@ def subject_footprint(spark: SparkSession, source_dir: str, as_of=None) -> DataF
     return privacy.subject_footprint(layers.bronze.privacy_requests,
                                      history.scd2_customer(layers.table("customers")),
                                      history.scd2_account(layers.table("accounts")),
-                                     layers.transactions)
+                                     layers.transactions_lean)
 
 
 def restrict_processing(spark: SparkSession, source_dir: str, as_of=None,

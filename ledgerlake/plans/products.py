@@ -92,7 +92,7 @@ def classified_columns(spark: SparkSession, source_dir: str, as_of=None) -> Data
 
 def embedded_finance_schedules(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Four fortnightly pay-later instalments for every completed purchase."""
-    txns = Layers(spark, source_dir, as_of).transactions
+    txns = Layers(spark, source_dir, as_of).transactions_lean
     purchases = txns.where((F.col("status") == "Completed")
                            & (F.col("transaction_type") == "Purchase"))
     return embedded.bnpl_schedule(purchases)
@@ -101,7 +101,7 @@ def embedded_finance_schedules(spark: SparkSession, source_dir: str, as_of=None)
 def payment_splits(spark: SparkSession, source_dir: str, as_of=None,
                    platform_pct: float = 5.0) -> DataFrame:
     """Platform, third-party and seller shares of completed merchant purchases."""
-    txns = Layers(spark, source_dir, as_of).transactions
+    txns = Layers(spark, source_dir, as_of).transactions_lean
     sales = txns.where((F.col("status") == "Completed") & (F.col("transaction_type") == "Purchase")
                        & F.col("merchant_id").isNotNull())
     return embedded.split_payments(sales, platform_pct)

@@ -21,7 +21,7 @@ def dim_date(spark: SparkSession, source_dir: str, as_of=None, start="2020-01-01
 
 def dim_merchant(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Merchant dimension from silver transactions with a risk class."""
-    return star.dim_merchant(Layers(spark, source_dir, as_of).transactions, as_of)
+    return star.dim_merchant(Layers(spark, source_dir, as_of).transactions_lean, as_of)
 
 
 def dim_branch(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -48,7 +48,7 @@ def scd2_as_of_join(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
     """Each silver transaction with the customer version valid at its time."""
     layers = Layers(spark, source_dir, as_of)
     dim = history.scd2_customer(layers.bronze.customers)
-    return history.scd2_as_of_join(layers.transactions, dim)
+    return history.scd2_as_of_join(layers.transactions_lean, dim)
 
 
 def scd2_version_stats(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -86,7 +86,7 @@ def snapshot_changes(spark: SparkSession, source_dir: str, as_of=None,
 def _dims(layers: Layers):
     dim_c = history.scd2_customer(layers.bronze.customers)
     dim_a = history.scd2_account(layers.bronze.accounts)
-    merch = star.dim_merchant(layers.transactions, layers.as_of)
+    merch = star.dim_merchant(layers.transactions_lean, layers.as_of)
     return dim_c, dim_a, merch
 
 
@@ -94,7 +94,7 @@ def fact_transactions(spark: SparkSession, source_dir: str, as_of=None) -> DataF
     """Transaction fact with date key and current customer/account keys."""
     layers = Layers(spark, source_dir, as_of)
     dim_c, dim_a, merch = _dims(layers)
-    return star.fact_transactions(layers.transactions, dim_c, dim_a, merch)
+    return star.fact_transactions(layers.transactions_lean, dim_c, dim_a, merch)
 
 
 def fact_account_daily_snapshot(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -111,7 +111,7 @@ def fact_loan_performance(spark: SparkSession, source_dir: str, as_of=None) -> D
 def fact_credit_card_usage(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Card spend matched to the owner's card by last four digits."""
     layers = Layers(spark, source_dir, as_of)
-    return star.fact_credit_card_usage(layers.transactions, layers.cards)
+    return star.fact_credit_card_usage(layers.transactions_lean, layers.cards)
 
 
 def star_spend_report(spark: SparkSession, source_dir: str, as_of=None,
@@ -119,6 +119,6 @@ def star_spend_report(spark: SparkSession, source_dir: str, as_of=None,
     """Spend by day, month, segment and merchant category from the star schema."""
     layers = Layers(spark, source_dir, as_of)
     dim_c, dim_a, merch = _dims(layers)
-    fact = star.fact_transactions(layers.transactions, dim_c, dim_a, merch)
+    fact = star.fact_transactions(layers.transactions_lean, dim_c, dim_a, merch)
     dates = star.dim_date(spark, events=layers.bronze.bank_transactions)
     return star.star_spend_report(fact, dates, dim_c, merch, year)
