@@ -81,3 +81,22 @@ def null_safe_differs(cols: list[str], left: str, right: str) -> Column:
     for c in cols:
         cond = cond | ~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
     return cond
+
+
+MONEY = "decimal(38,10)"
+
+
+def money_sum(col) -> Column:
+    """Exact sum of a money column (as DECIMAL), returned as a double.
+
+    Floating-point sums depend on the order rows arrive in; a decimal sum
+    does not, so rounded results derived from it are repeatable.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(MONEY)).cast("double")
+
+
+def money_sum_dec(col) -> Column:
+    """Exact sum of a money column, kept as DECIMAL for further arithmetic."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast(MONEY))

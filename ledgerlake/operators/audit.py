@@ -195,3 +195,45 @@ def gdpr_audit_trail(audit: DataFrame, k: int = 50) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "audit_id", "event_timestamp", "user_email", "event_type", "table_name",
                       "success", "query_text")
+
+
+# ------------------------------------------------------------ log shaping
+
+def log_data_access(events: DataFrame) -> DataFrame:
+    """Shape table-read events as audit rows.
+
+    ``events``: event_id, event_timestamp, user_email, user_role, table_name,
+    column_names, rows_returned, pii_accessed.  Reads are SELECT events of
+    category DATA_ACCESS kept LONG_TERM; a read that touched PII is HIGH and
+    GDPR-relevant, any other read LOW.
+    """
+    pii = flag(F.col("pii_accessed"))
+    return events.select(
+        F.col("event_id").alias("audit_id"), "event_timestamp",
+        F.to_date("event_timestamp").alias("event_date"), "user_email", "user_role",
+        F.lit("SELECT").alias("event_type"), F.lit("DATA_ACCESS").alias("event_category"),
+        F.when(pii, "HIGH").otherwise("LOW").alias("event_severity"), "table_name",
+        "column_names", "rows_returned", pii.alias("pii_accessed"),
+        F.lit(True).alias("success"), F.lit("LONG_TERM").alias("retention_category"),
+        pii.alias("gdpr_relevant"), pii.alias("requires_compliance_review"))
+
+
+def log_sensitive_access(events: DataFrame) -> DataFrame:
+    """Column-level reads of sensitive data: lawful basis LEGITIMATE_INTEREST,
+    the data subject not notified.  ``events``: access_id, access_timestamp,
+    user_email, user_role, table_name, column_name, pii_type, customer_ids,
+    record_count, access_reason."""
+    return events.select(
+        "access_id", "access_timestamp", "user_email", "user_role", "table_name",
+        "column_name", "pii_type", "customer_ids", "record_count", "access_reason",
+        F.lit("LEGITIMATE_INTEREST").alias("gdpr_lawful_basis"),
+        F.lit(False).alias("data_subject_notified"))
+
+
+def log_authentication(events: DataFrame) -> DataFrame:
+    """Login events: a failure is suspicious with risk 75, a success has risk 10."""
+    ok = flag(F.col("success"))
+    return events.select(
+        "auth_id", "event_timestamp", "user_email", "event_type", "ip_address",
+        ok.alias("success"), (~ok).alias("is_suspicious"),
+        F.when(ok, 10.0).otherwise(75.0).alias("risk_score"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.rules import date_lit, first_match, flag
+from ledgerlake.functions.rules import MONEY, date_lit, first_match, flag, money_sum
 
 ACCOUNT_METRICS = ["total_accounts", "total_account_balance", "total_available_balance",
                    "active_accounts", "dormant_accounts", "account_types_list",
@@ -20,8 +20,8 @@ ACCOUNT_METRICS = ["total_accounts", "total_account_balance", "total_available_b
 def customer_account_metrics(accounts: DataFrame) -> DataFrame:
     return accounts.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_accounts"),
-        F.sum("balance").alias("total_account_balance"),
-        F.sum("available_balance").alias("total_available_balance"),
+        money_sum("balance").alias("total_account_balance"),
+        money_sum("available_balance").alias("total_available_balance"),
         F.count_if(F.col("account_status") == "Active").alias("active_accounts"),
         F.count_if(F.col("is_dormant")).alias("dormant_accounts"),
         F.sort_array(F.collect_list("account_type")).alias("account_types_list"),
@@ -36,11 +36,12 @@ def customer_transaction_metrics(txns: DataFrame, as_of=None, days: int = 90) ->
     since = F.date_sub(date_lit(as_of), days).cast("timestamp")
     amount = F.col("amount")
     recent = txns.where(F.col("transaction_date") >= since)
-    debits = F.coalesce(F.sum(F.when(F.col("is_debit") == F.lit(True), amount)), F.lit(0.0))
-    credits = F.coalesce(F.sum(F.when(F.col("is_debit") == F.lit(False), amount)), F.lit(0.0))
+    debits = F.coalesce(money_sum(F.when(F.col("is_debit") == F.lit(True), amount)), F.lit(0.0))
+    credits = F.coalesce(money_sum(F.when(F.col("is_debit") == F.lit(False), amount)),
+                         F.lit(0.0))
     return recent.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions_90d"),
-        F.sum(amount).alias("transaction_volume_90d"),
+        money_sum(amount).alias("transaction_volume_90d"),
         F.avg(amount).alias("avg_transaction_amount"),
         F.max(amount).alias("max_transaction_amount"),
         F.count_if(F.col("is_international")).alias("international_transactions"),
@@ -55,9 +56,9 @@ def customer_transaction_metrics(txns: DataFrame, as_of=None, days: int = 90) ->
 def customer_loan_metrics(loans: DataFrame) -> DataFrame:
     return loans.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_loans"),
-        F.sum("loan_amount").alias("total_loan_amount"),
-        F.sum("remaining_balance").alias("total_loan_balance"),
-        F.sum("monthly_payment").alias("total_monthly_loan_payment"),
+        money_sum("loan_amount").alias("total_loan_amount"),
+        money_sum("remaining_balance").alias("total_loan_balance"),
+        money_sum("monthly_payment").alias("total_monthly_loan_payment"),
         F.count_if(F.col("loan_status") == "Active").alias("active_loans"),
         F.count_if(F.col("is_delinquent")).alias("delinquent_loans"),
         F.count_if(F.col("is_default")).alias("defaulted_loans"),
@@ -70,13 +71,13 @@ def customer_loan_metrics(loans: DataFrame) -> DataFrame:
 def customer_card_metrics(cards: DataFrame) -> DataFrame:
     return cards.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_credit_cards"),
-        F.sum("credit_limit").alias("total_credit_limit"),
-        F.sum("current_balance").alias("total_credit_card_balance"),
+        money_sum("credit_limit").alias("total_credit_limit"),
+        money_sum("current_balance").alias("total_credit_card_balance"),
         F.avg("utilization_percent").alias("avg_credit_utilization"),
-        F.sum("rewards_balance").alias("total_rewards_balance"),
+        money_sum("rewards_balance").alias("total_rewards_balance"),
         F.count_if(F.col("card_status") == "Active").alias("active_credit_cards"),
         F.count_if(F.col("is_delinquent")).alias("delinquent_credit_cards"),
-        F.sum("minimum_payment").alias("total_minimum_payment"),
+        money_sum("minimum_payment").alias("total_minimum_payment"),
         F.sort_array(F.collect_list("card_type")).alias("card_types_list"),
         F.max("days_past_due").alias("max_card_days_past_due"),
     )
@@ -106,24 +107,27 @@ def customer_360_unscored(customers: DataFrame, account_metrics: DataFrame,
         c: F.coalesce(F.col(c), F.lit(v).cast(joined.schema[c].dataType))
         for c, v in ZERO_FILLED.items()
     })
-    obligations = (F.coalesce(F.col("total_monthly_loan_payment"), F.lit(0.0))
-                   + F.coalesce(F.col("total_minimum_payment"), F.lit(0.0)))
+    def dec(c):
+        return F.col(c).cast(MONEY)
+    obligations = (F.coalesce(dec("total_monthly_loan_payment"), F.lit(0).cast(MONEY))
+                   + F.coalesce(dec("total_minimum_payment"), F.lit(0).cast(MONEY)))
     income = F.col("annual_income")
     products = F.col("total_accounts") + F.col("total_loans") + F.col("total_credit_cards")
     return joined.withColumns({
         "total_assets": F.col("total_account_balance"),
-        "total_liabilities": F.col("total_loan_balance") + F.col("total_credit_card_balance"),
-        "total_monthly_obligations": obligations,
+        "total_liabilities": (dec("total_loan_balance") + dec("total_credit_card_balance"))
+                             .cast("double"),
+        "total_monthly_obligations": obligations.cast("double"),
         "product_count": products.cast("bigint"),
     }).withColumns({
-        "net_worth": F.col("total_assets") - F.col("total_liabilities"),
+        "net_worth": (dec("total_assets") - dec("total_liabilities")).cast("double"),
         "debt_to_income_ratio": F.when(
             income > 0, F.round(F.lit(12.0) * F.col("total_monthly_obligations") / income, 4)
         ).otherwise(0.0),
         "is_multi_product": F.col("product_count") >= 3,
         "estimated_lifetime_value": F.round(
-            F.col("transaction_volume_90d") / F.lit(90.0) * F.lit(365.0) * F.lit(3.0)
-            + F.lit(0.02) * F.col("total_credit_card_balance"), 2),
+            dec("transaction_volume_90d") * F.lit(365 * 3) / F.lit(90)
+            + F.lit("0.02").cast(MONEY) * dec("total_credit_card_balance"), 2).cast("double"),
     })
 
 

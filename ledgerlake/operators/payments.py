@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.rules import first_match, flag, labels_array, ts_lit
+from ledgerlake.functions.rules import MONEY, first_match, flag, labels_array, ts_lit
 from ledgerlake.operators.dedupe import one_per_id
 from ledgerlake.operators.windows import trailing_counts
 
@@ -144,12 +144,15 @@ def merchant_settlement(txns: DataFrame, schedule: str = "T+2", rate: float = 0.
         payout = F.next_day(day, "Mon")
     else:
         raise ValueError(f"unknown schedule {schedule}")
-    fee = F.round(F.lit(rate) * F.col("amount") + F.lit(fixed), 2)
-    rows = sales.select("merchant_id", payout.alias("payout_date"), "amount", fee.alias("fee"))
+    amount = F.col("amount").cast(MONEY)
+    fee = F.round(amount * F.lit(str(rate)).cast(MONEY) + F.lit(str(fixed)).cast(MONEY), 2)
+    rows = sales.select("merchant_id", payout.alias("payout_date"), amount.alias("amount"),
+                        fee.cast(MONEY).alias("fee"))
     return rows.groupBy("merchant_id", "payout_date").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("amount").alias("gross_amount"), F.sum("fee").alias("total_fees"),
-        F.sum(F.col("amount") - F.col("fee")).alias("net_amount"))
+        F.sum("amount").cast("double").alias("gross_amount"),
+        F.sum("fee").cast("double").alias("total_fees"),
+        F.sum(F.col("amount") - F.col("fee")).cast("double").alias("net_amount"))
 
 
 # ------------------------------------------------------------------ crypto

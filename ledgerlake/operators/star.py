@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.rules import date_key, first_match, flag, ts_lit
+from ledgerlake.functions.rules import date_key, first_match, flag, money_sum, ts_lit
 
 HIGH_RISK_CATEGORIES = ["Gambling", "Adult Entertainment", "Crypto"]
 LOW_RISK_CATEGORIES = ["Gas Station", "Grocery", "Pharmacy"]
@@ -120,9 +120,9 @@ def fact_account_daily_snapshot(txns: DataFrame) -> DataFrame:
         F.count_if(debit == F.lit(False)).alias("deposit_count"),
         F.count_if(debit == F.lit(True)).alias("withdrawal_count"),
         F.count(F.lit(1)).alias("transaction_count"),
-        F.coalesce(F.sum(F.when(debit == F.lit(False), amount)), F.lit(0.0))
+        F.coalesce(money_sum(F.when(debit == F.lit(False), amount)), F.lit(0.0))
          .alias("total_deposits"),
-        F.coalesce(F.sum(F.when(debit == F.lit(True), amount)), F.lit(0.0))
+        F.coalesce(money_sum(F.when(debit == F.lit(True), amount)), F.lit(0.0))
          .alias("total_withdrawals"),
         F.min("balance_after").alias("min_balance"),
         F.max("balance_after").alias("max_balance"),
@@ -181,4 +181,4 @@ def star_spend_report(fact: DataFrame, dates: DataFrame, dim_customer: DataFrame
     merch = merchants.select("merchant_id", "merchant_category")
     j = fact.join(days, "date_key").join(cust, "customer_sk").join(merch, "merchant_id")
     return j.groupBy("date_value", "month_name", "customer_segment", "merchant_category").agg(
-        F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("transaction_count"))
+        money_sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("transaction_count"))

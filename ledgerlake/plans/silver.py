@@ -39,7 +39,12 @@ def expectation_metrics(spark: SparkSession, source_dir: str, as_of=None) -> Dat
     tables = BankTables(spark, source_dir)
     parts = []
     for dataset, (table, derive, rules) in cleanse.SILVER_JOBS.items():
-        parts.append(_metrics(derive(tables.table(table), as_of), rules, dataset))
+        if derive is cleanse.transactions_derived:
+            # No rule reads the velocity columns, so the window is skipped.
+            rows = derive(tables.table(table), as_of, velocity=False)
+        else:
+            rows = derive(tables.table(table), as_of)
+        parts.append(_metrics(rows, rules, dataset))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

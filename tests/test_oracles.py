@@ -55,6 +55,8 @@ QUERIES = {
     "transactions_fraud_flagged": silver.transactions_fraud_flagged,
     "dim_merchant": star.dim_merchant,
     "post_sentiment": payments.post_sentiment,
+    "expectation_metrics": silver.expectation_metrics,
+    "customer_360": gold.customer_360,
 }
 
 TABLES = ["customers", "accounts", "bank_transactions", "loans", "credit_cards", "customer_cdc",
@@ -76,12 +78,7 @@ ORACLES = load_oracles()
 
 
 def test_every_oracle_has_a_query():
-    assert set(ORACLES) <= set(QUERIES) | set(_extra_names())
-
-
-def _extra_names():
-    from ledgerlake.plans import oracle  # noqa: F401
-    return set()
+    assert set(ORACLES) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
