@@ -100,3 +100,17 @@ def money_sum_dec(col) -> Column:
     """Exact sum of a money column, kept as DECIMAL for further arithmetic."""
     c = F.col(col) if isinstance(col, str) else col
     return F.sum(c.cast(MONEY))
+
+
+def on_or_after(df, ts_col: str, start: Column, end: Column | None = None,
+                day_col: str = "transaction_day"):
+    """Rows with ``ts_col`` in [start, end); when the table is partitioned by a
+    day column the same bounds are stated on it too, so the scan prunes."""
+    cond = F.col(ts_col) >= start
+    if end is not None:
+        cond = cond & (F.col(ts_col) < end)
+    if day_col in df.columns:
+        cond = cond & (F.col(day_col) >= F.to_date(start))
+        if end is not None:
+            cond = cond & (F.col(day_col) <= F.to_date(end))
+    return df.where(cond)

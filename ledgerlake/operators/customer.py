@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.rules import MONEY, date_lit, first_match, flag, money_sum
+from ledgerlake.functions.rules import (
+    MONEY, date_lit, first_match, flag, money_sum, on_or_after,
+)
 
 ACCOUNT_METRICS = ["total_accounts", "total_account_balance", "total_available_balance",
                    "active_accounts", "dormant_accounts", "account_types_list",
@@ -35,7 +37,7 @@ def customer_transaction_metrics(txns: DataFrame, as_of=None, days: int = 90) ->
     """Rollup of transactions since midnight ``days`` before the date of as_of."""
     since = F.date_sub(date_lit(as_of), days).cast("timestamp")
     amount = F.col("amount")
-    recent = txns.where(F.col("transaction_date") >= since)
+    recent = on_or_after(txns, "transaction_date", since)
     debits = F.coalesce(money_sum(F.when(F.col("is_debit") == F.lit(True), amount)), F.lit(0.0))
     credits = F.coalesce(money_sum(F.when(F.col("is_debit") == F.lit(False), amount)),
                          F.lit(0.0))
