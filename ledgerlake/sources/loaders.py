@@ -130,11 +130,11 @@ def audit_rows_to_append(raw: DataFrame, existing: DataFrame | None = None
 
 def load_audit_log(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
     """Append new audit events once each, partitioned by event date."""
-    import os
     from ledgerlake.session import checkpoint_dir
+    from ledgerlake.sources.tables import path_exists
     ensure_utc(spark)
     checkpoint_dir(spark)
-    existing = spark.read.parquet(target) if os.path.exists(target) else None
+    existing = spark.read.parquet(target) if path_exists(spark, target) else None
     ok, bad = audit_rows_to_append(spark.read.parquet(source), existing)
     # The anti join reads the target being appended to: materialise the new
     # rows first (in the shared checkpoint folder) so the write does not

@@ -156,3 +156,45 @@ def stream_loans(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 def customer_columns() -> list[str]:
     return column_names("customers")
+
+
+# ------------------------------------------------------- current-state upserts
+
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    """Committed versions (folders with a success marker) of a current-state table."""
+    from ledgerlake.sources.tables import list_names, path_exists
+    return sorted(int(n[2:]) for n in list_names(spark, target)
+                  if n.startswith("v=") and path_exists(spark, f"{target}/{n}/_SUCCESS"))
+
+
+def current_state_path(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest committed version of a current-state table."""
+    v = _versions(spark, target)
+    return f"{target}/v={v[-1]}" if v else None
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Merge one micro-batch of changes into the current-state table.
+
+    The new state is written to ``v=<batch_id + 1>`` from the newest version
+    before this batch, never to the folder being read; a replayed batch id
+    rewrites the same folder with the same rows, so replays are harmless.
+    """
+    from ledgerlake.operators.history import apply_changes_batch
+    spark = batch.sparkSession
+    older = [v for v in _versions(spark, target) if v <= batch_id]
+    state = spark.read.parquet(f"{target}/v={older[-1]}") if older else None
+    new = apply_changes_batch(batch, state)
+    new.write.mode("overwrite").parquet(f"{target}/v={batch_id + 1}")
+
+
+def start_customer_upserts(spark: SparkSession, source: str, target: str, checkpoint: str,
+                           max_files: int | None = None, max_bytes: str | None = None,
+                           available_now: bool = False, trigger_seconds: int = 30):
+    """Stream the customer change feed into a versioned current-state table."""
+    changes = read_stream(spark, source, "customer_cdc", max_files, max_bytes)
+    writer = (changes.writeStream.option("checkpointLocation", checkpoint)
+                     .foreachBatch(lambda df, bid: upsert_batch(df, bid, target)))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
+    return writer.start()

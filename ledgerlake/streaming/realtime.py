@@ -112,25 +112,36 @@ def scored_stream(spark: SparkSession, source: str, max_files: int | None = None
                                                     max_files)))
 
 
-def write_batch(batch: DataFrame, batch_id: int, realtime_path: str, alerts_path: str) -> None:
-    """Write one micro-batch to both tables; a replayed batch overwrites itself."""
+def write_batch(batch: DataFrame, batch_id: int, realtime_path: str, alerts_path: str,
+                messages_path: str | None = None) -> None:
+    """Write one micro-batch to every sink; a replayed batch overwrites itself."""
+    from ledgerlake.streaming.scoring import alert_messages
     batch = batch.persist()
     try:
         batch.write.mode("overwrite").parquet(os.path.join(realtime_path, f"batch_id={batch_id}"))
         (batch.where(F.col("fraud_risk_category").isin("High", "Critical"))
               .write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}")))
+        if messages_path:
+            alert_messages(batch).write.mode("overwrite").json(
+                os.path.join(messages_path, f"batch_id={batch_id}"))
     finally:
         batch.unpersist()
 
 
 def start_scoring(spark: SparkSession, source: str, realtime_path: str, alerts_path: str,
                   checkpoint: str, max_files: int | None = None, available_now: bool = False,
-                  trigger_seconds: int = 5):
-    """Start the scoring stream; returns the StreamingQuery."""
+                  trigger_seconds: int = 5, messages_path: str | None = None):
+    """Start the scoring stream; returns the StreamingQuery.
+
+    One query feeds every sink from the same micro-batch, so the source is
+    read once; High and Critical rows also go to the alerts table and, as
+    JSON messages, to ``messages_path``.
+    """
     scored = scored_stream(spark, source, max_files)
     writer = (scored.writeStream.outputMode("append")
                     .option("checkpointLocation", checkpoint)
-                    .foreachBatch(lambda df, bid: write_batch(df, bid, realtime_path, alerts_path)))
+                    .foreachBatch(lambda df, bid: write_batch(df, bid, realtime_path, alerts_path,
+                                                              messages_path)))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
     return writer.start()

@@ -133,3 +133,43 @@ def test_customer_change_stream_equals_batch(spark, sf0001, scratch):
     batch = cdc.customer_changes(feed).drop("stream_processed_at")
     assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
     assert batch.exceptAll(streamed.select(*batch.columns)).count() == 0
+
+
+def test_customer_upsert_stream_equals_batch_after_restart(spark, sf0001, scratch):
+    from ledgerlake.operators.history import apply_changes_batch
+    feed = spark.read.parquet(os.path.join(sf0001, "customer_cdc.parquet"))
+    src, target, ckpt = (os.path.join(scratch, d) for d in ("src", "state", "ckpt"))
+    os.makedirs(src)
+    # Arrival order is not version order: files are cut by a hash of the row.
+    pdf = feed.toPandas()
+    pdf["_k"] = pd.util.hash_pandas_object(pdf[["customer_id", "_change_type"]],
+                                           index=False) % 4
+    for i in range(4):
+        part = pdf[pdf._k == i].drop(columns="_k")
+        spark.createDataFrame(part, feed.schema).coalesce(1).write.parquet(
+            os.path.join(src, f"p{i}"))
+        if i == 1:
+            q = cdc.start_customer_upserts(spark, f"{src}/*", target, ckpt, max_files=1,
+                                           available_now=True)
+            q.awaitTermination()
+    q = cdc.start_customer_upserts(spark, f"{src}/*", target, ckpt, max_files=1,
+                                   available_now=True)
+    q.awaitTermination()
+    got = spark.read.parquet(cdc.current_state_path(spark, target))
+    want = apply_changes_batch(feed)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_clustered_rewrite_keeps_rows(spark, sf0001, scratch):
+    from ledgerlake.sources.loaders import write_clustered
+    src = spark.read.parquet(os.path.join(sf0001, "bank_transactions.parquet"))
+    out = os.path.join(scratch, "clustered")
+    write_clustered(src, out, ["customer_id", "transaction_date"], files=4)
+    back = spark.read.parquet(out)
+    assert back.count() == src.count() and back.exceptAll(src).count() == 0
+    # Each file holds a contiguous customer range.
+    ranges = back.groupBy(F.input_file_name().alias("f")).agg(
+        F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).orderBy("lo").collect()
+    for a, b in zip(ranges, ranges[1:]):
+        assert a.hi <= b.lo
