@@ -78,8 +78,18 @@ PRODUCT_SCHEMA = ("product_id string, product_name string, product_type string,
                   "minimum_balance double, monthly_fee double")
 
 
-def dim_product(spark: SparkSession, as_of=None) -> DataFrame:
-    return spark.createDataFrame(PRODUCTS, PRODUCT_SCHEMA).select(
+def dim_product(spark: SparkSession, as_of=None, holdings: DataFrame | None = None
+                ) -> DataFrame:
+    """The five fixed products; with ``holdings`` (product_type per held
+    account, loan or card) each product also carries how many are held of
+    its type, which shows which catalogue entries are in use."""
+    products = spark.createDataFrame(PRODUCTS, PRODUCT_SCHEMA)
+    if holdings is not None:
+        counts = holdings.groupBy("product_type").agg(F.count(F.lit(1)).alias("holdings_of_type"))
+        products = products.join(counts, "product_type", "left").select(
+            *[F.col(c) for c in products.columns],
+            F.coalesce("holdings_of_type", F.lit(0)).alias("holdings_of_type"))
+    return products.select(
         "*", ts_lit(as_of).alias("effective_from"),
         F.lit(None).cast("timestamp").alias("effective_to"), F.lit(True).alias("is_current"))
 

@@ -174,3 +174,26 @@ def write_clustered(df: DataFrame, target: str, by: list[str],
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def conform_table(df: DataFrame, schema: StructType, defaults: dict | None = None,
+                  required: list[str] | None = None, checks: dict | None = None,
+                  generated: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Apply a table's declared contract to incoming rows.
+
+    Columns are cast leniently to ``schema``; ``defaults`` fill NULLs
+    (column -> literal); ``generated`` columns are computed from SQL
+    expressions (for example an account total as available + pending);
+    rows violating ``required`` (NOT NULL) or ``checks`` (name -> SQL
+    predicate) go to the second frame with the first rule they broke.
+    """
+    out = conform(df, schema)
+    for col, value in (defaults or {}).items():
+        out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value).cast(
+            schema[col].dataType)))
+    for col, expr in (generated or {}).items():
+        out = out.withColumn(col, F.expr(expr).cast(schema[col].dataType)
+                             if col in schema.fieldNames() else F.expr(expr))
+    rules = not_null_rules(required or []) + [(name, F.expr(pred))
+                                              for name, pred in (checks or {}).items()]
+    return split_rules(out, rules) if rules else (out, out.where(F.lit(False)))

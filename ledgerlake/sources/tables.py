@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.session import ensure_utc
 
 
-def table_path(base_dir: str, name: str) -> str:
-    path = os.path.join(base_dir, f"{name}.parquet")
+def table_path(base_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """``<base>/<name>.parquet`` when it exists, else ``<base>/<name>``."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    if spark is not None:
+        return path if path_exists(spark, path) else f"{base_dir.rstrip('/')}/{name}"
     if os.path.exists(path) or "://" in base_dir:
         return path
     return os.path.join(base_dir, name)
@@ -24,7 +27,7 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` stored under ``base_dir``."""
     ensure_utc(spark)
-    return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.parquet(table_path(base_dir, name, spark))
 
 
 class BankTables:

@@ -85,3 +85,19 @@ def test_model_learns_a_planted_signal_and_survives_reload(spark, scratch):
     imp = ml.feature_importance(model, ["x1", "x2"], ["cat"]).collect()
     assert imp[0].feature in ("x1", "cat") and len(imp) == 3
     assert ml.confusion_matrix(held).agg(F.sum("rows")).first()[0] == held.count()
+
+
+def test_conform_table_defaults_generated_and_checks(spark):
+    from pyspark.sql.types import StructType
+    schema = StructType.fromDDL("id string, available double, pending double, "
+                                "total double, status string")
+    # Made-up rows: a missing status, a negative balance and a missing id.
+    raw = spark.createDataFrame([("a", "10.5", 2.0, None), ("b", "-1", 0.0, "OPEN"),
+                                 (None, "1", 1.0, "OPEN")],
+                                "id string, available string, pending double, status string")
+    ok, bad = loaders.conform_table(raw, schema, defaults={"status": "ACTIVE"},
+                                    required=["id"], checks={"non_negative": "available >= 0"},
+                                    generated={"total": "available + pending"})
+    rows = {r.id: r for r in ok.collect()}
+    assert set(rows) == {"a"} and rows["a"].total == 12.5 and rows["a"].status == "ACTIVE"
+    assert {r.failed_rule for r in bad.collect()} == {"id_not_null", "non_negative"}
