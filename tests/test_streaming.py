@@ -173,3 +173,19 @@ def test_clustered_rewrite_keeps_rows(spark, sf0001, scratch):
         F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi")).orderBy("lo").collect()
     for a, b in zip(ranges, ranges[1:]):
         assert a.hi <= b.lo
+
+
+@pytest.mark.parametrize("table", ["accounts", "loans"])
+def test_account_and_loan_streams_equal_batch(spark, sf0001, scratch, table):
+    src_df = spark.read.parquet(os.path.join(sf0001, f"{table}.parquet"))
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    _write_chunks(spark, src_df, src, 3, "created_at")
+    start = cdc.stream_accounts if table == "accounts" else cdc.stream_loans
+    q = start(spark, f"{src}/*", out, ckpt, max_files=1, available_now=True)
+    q.awaitTermination()
+    streamed = spark.read.parquet(out).drop("stream_processed_at")
+    batch = (cdc.account_changes(src_df) if table == "accounts"
+             else cdc.loan_changes(src_df)).drop("stream_processed_at")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch.select(*streamed.columns)).count() == 0
