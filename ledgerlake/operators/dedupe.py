@@ -1,14 +1,16 @@
 """Keep one row per business key.
 
 The newest extract of a key wins (greatest ``updated_at``, NULL lowest).
-Implemented as an aggregation with ``max_by`` rather than a window, so a
-key repeated millions of times is collapsed map-side by partial
-aggregation instead of landing whole in one task.
+It is written as ``row_number() == 1`` over the key: Spark plans that as a
+group limit that first keeps one row per key inside every input partition
+(before the shuffle), so a key repeated millions of times, copies
+included, is collapsed map-side instead of landing whole in one task, and
+the columns a job does not read are never scanned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _FLOOR = "0001-01-01 00:00:00"
@@ -22,13 +24,10 @@ def latest_per_key(df: DataFrame, keys: str | list[str],
     does not matter.  Column order and types are preserved.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    cols = df.columns
     rank = F.coalesce(F.col(order_col), F.lit(_FLOOR).cast("timestamp"))
-    packed = F.struct(*[F.col(c) for c in cols])
-    out = (df.groupBy(*keys)
-             .agg(F.max_by(packed, rank).alias("_row"))
-             .select("_row.*"))
-    return out.select(*cols)
+    w = Window.partitionBy(*keys).orderBy(rank.desc())
+    return (df.withColumn("_dedupe_rn", F.row_number().over(w))
+              .where(F.col("_dedupe_rn") == 1).drop("_dedupe_rn"))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
