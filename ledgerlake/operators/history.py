@@ -79,21 +79,20 @@ def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list
     incoming = (states.select(*columns, F.col(time_col).alias("effective_from"))
                       .dropDuplicates([key, "effective_from"]))
     first_build = dim is None
-    if dim is None:
-        spark = states.sparkSession
-        dim = spark.createDataFrame([], incoming.schema.add(sk_col, LongType())
-                                    .add("effective_to", "timestamp")
-                                    .add("is_current", "boolean"))
-    current = dim.where(F.col("is_current"))
-    closed = dim.where(~F.col("is_current"))
-    opened_at = current.select(key, F.col("effective_from").alias("_open_from"))
-    # States at or before the open version are already applied (idempotence).
-    fresh = (incoming.join(opened_at, key, "left")
-                     .where(F.col("_open_from").isNull()
-                            | (F.col("effective_from") > F.col("_open_from")))
-                     .drop("_open_from"))
-    timeline = (current.select(*columns, "effective_from", sk_col)
-                .unionByName(fresh.withColumn(sk_col, F.lit(None).cast(LongType()))))
+    if first_build:
+        # No history yet: every state is new, nothing is closed or kept.
+        timeline = incoming.withColumn(sk_col, F.lit(None).cast(LongType()))
+    else:
+        current = dim.where(F.col("is_current"))
+        closed = dim.where(~F.col("is_current"))
+        opened_at = current.select(key, F.col("effective_from").alias("_open_from"))
+        # States at or before the open version are already applied (idempotence).
+        fresh = (incoming.join(opened_at, key, "left")
+                         .where(F.col("_open_from").isNull()
+                                | (F.col("effective_from") > F.col("_open_from")))
+                         .drop("_open_from"))
+        timeline = (current.select(*columns, "effective_from", sk_col)
+                    .unionByName(fresh.withColumn(sk_col, F.lit(None).cast(LongType()))))
     w = Window.partitionBy(key).orderBy(F.col("effective_from").asc_nulls_first())
     prev = F.lag(F.struct(*tracked)).over(w)
     changed = prev.isNull() | ~F.struct(*tracked).eqNullSafe(prev)
@@ -113,6 +112,8 @@ def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list
                                     [key, F.col("effective_from").asc_nulls_first()],
                                     sk_col, F.col("_sk_start")).drop("_sk_start")
     ordered = [sk_col, *columns, "effective_from", "effective_to", "is_current"]
+    if first_build:
+        return new.select(*ordered)
     return closed.select(*ordered).unionByName(kept.select(*ordered)) \
                  .unionByName(new.select(*ordered))
 

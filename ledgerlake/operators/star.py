@@ -104,13 +104,21 @@ def dim_branch(accounts: DataFrame, as_of=None) -> DataFrame:
                       F.lit(True).alias("is_current"))
 
 
-def fact_transactions(txns: DataFrame, dim_customer: DataFrame, dim_account: DataFrame,
+def fact_transactions(txns: DataFrame, dim_customer: DataFrame, dim_account: DataFrame | None,
                       merchants: DataFrame) -> DataFrame:
-    """One fact row per silver transaction; lookups are one-row-per-key left joins."""
+    """One fact row per silver transaction; lookups are one-row-per-key left joins.
+
+    Without ``dim_account`` the account key is left NULL and its lookup is
+    skipped (for reports that do not read it).
+    """
     cust = dim_customer.where("is_current").select("customer_id", "customer_sk")
-    acct = dim_account.where("is_current").select("account_id", "account_sk")
     merch = merchants.select(F.col("merchant_id").alias("_m_id"))
-    t = txns.join(cust, "customer_id", "left").join(acct, "account_id", "left")
+    t = txns.join(cust, "customer_id", "left")
+    if dim_account is not None:
+        acct = dim_account.where("is_current").select("account_id", "account_sk")
+        t = t.join(acct, "account_id", "left")
+    else:
+        t = t.withColumn("account_sk", F.lit(None).cast("bigint"))
     t = t.join(merch, t.merchant_id == merch._m_id, "left")
     return t.select(
         "transaction_id", date_key(F.col("transaction_date")).alias("date_key"), "customer_sk",

@@ -122,7 +122,9 @@ def star_spend_report(spark: SparkSession, source_dir: str, as_of=None,
                       year: int = 2024) -> DataFrame:
     """Spend by day, month, segment and merchant category from the star schema."""
     layers = Layers(spark, source_dir, as_of)
-    dim_c, dim_a, merch = _dims(layers)
-    fact = star.fact_transactions(layers.transactions_lean, dim_c, dim_a, merch)
+    dim_c = history.scd2_customer(layers.bronze.customers)
+    merch = star.dim_merchant(layers.transactions_lean, layers.as_of)
+    # The report reads no account key, so the account lookup is skipped.
+    fact = star.fact_transactions(layers.transactions_lean, dim_c, None, merch)
     dates = star.dim_date(spark, events=layers.bronze.bank_transactions)
     return star.star_spend_report(fact, dates, dim_c, merch, year)

@@ -167,3 +167,20 @@ def test_history_from_change_feed_keeps_deleted_keys_open(spark):
     got = sorted((r.email, r.is_current) for r in dim.collect())
     assert got == [("a1", False), ("a3", True)]
     assert dim.where(F.col("is_current")).count() == 1
+
+
+def test_facts_have_as_many_rows_as_their_source(spark, sf001):
+    from ledgerlake.operators import star
+    from ledgerlake.plans.common import Layers
+    layers = Layers(spark, sf001)
+    dim_c = history.scd2_customer(layers.bronze.customers)
+    dim_a = history.scd2_account(layers.bronze.accounts)
+    txns = layers.transactions_lean
+    merch = star.dim_merchant(txns)
+    fact = star.fact_transactions(txns, dim_c, dim_a, merch)
+    assert fact.count() == txns.count() == fact.select("transaction_id").distinct().count()
+    usage = star.fact_credit_card_usage(txns, layers.cards)
+    assert usage.count() == txns.where(F.col("card_last_4").isNotNull()).count()
+    loans = star.fact_loan_performance(layers.loans, dim_c)
+    assert loans.count() == layers.loans.count()
+    assert merch.count() == merch.select("merchant_id").distinct().count()
