@@ -156,7 +156,7 @@ def transactions_derived(txns: DataFrame, as_of=None, velocity: bool = True) ->
     })
     hour, dow = F.col("transaction_hour"), F.col("transaction_day_of_week")
     night = flag(hour.between(0, 5))
-    return t.withColumns({
+    t = t.withColumns({
         "is_weekend": flag(dow.isin(1, 7)),
         "is_night_transaction": night,
         "amount_category": first_match((amount < 50, "Small"), (amount < 500, "Medium"),

@@ -42,9 +42,25 @@ def build_customer_360(layers: Layers) -> DataFrame:
     return customer.customer_scores(unscored)
 
 
+# Headline columns of customer 360, shown first; every other input column follows.
+CUSTOMER_360_HEADLINE = [
+    "customer_id", "credit_score", "annual_income", "customer_tenure_years", "total_accounts",
+    "total_account_balance", "active_accounts", "dormant_accounts", "transactions_90d",
+    "transaction_volume_90d", "avg_fraud_score", "net_flow_90d", "total_loans",
+    "total_loan_balance", "total_monthly_loan_payment", "active_loans", "delinquent_loans",
+    "avg_loan_risk_score", "total_credit_cards", "total_credit_limit",
+    "total_credit_card_balance", "delinquent_credit_cards", "total_minimum_payment",
+    "total_assets", "total_liabilities", "net_worth", "total_monthly_obligations",
+    "debt_to_income_ratio", "product_count", "is_multi_product", "estimated_lifetime_value",
+    "risk_composite_score", "customer_health_score", "churn_risk_score", "customer_value_tier",
+    "engagement_level", "relationship_strength"]
+
+
 def customer_360(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Every silver customer with all rollups, wealth, obligations, value and scores."""
-    return build_customer_360(Layers(spark, source_dir, as_of))
+    c360 = build_customer_360(Layers(spark, source_dir, as_of))
+    rest = [c for c in c360.columns if c not in CUSTOMER_360_HEADLINE]
+    return c360.select(*CUSTOMER_360_HEADLINE, *rest)
 
 
 def customer_scores(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
