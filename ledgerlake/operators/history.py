@@ -39,34 +39,31 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list, sk_col: str,
                           partitions: int | None = None) -> DataFrame:
     """Add ``sk_col``: dense unique keys start, start + 1, ... for the rows of ``df``.
 
-    Rows are hash-partitioned (on ``partition_col``, default the first
-    order column) into a fixed number of partitions and sorted inside each;
-    a row's key is the number of rows in earlier partitions plus its
-    position in its own.  Positions come from ``monotonically_increasing_id``
-    (partition index in the high bits), the per-partition counts are one
-    small broadcast table, and the shuffle is shared by both branches, so
-    no task ever sees more than its own partition and no range sampling or
-    global window is needed.  The same input always gets the same keys.
+    Rows fall into a fixed number of buckets by a hash of ``partition_col``
+    (default the first order column); a row's key is the number of rows in
+    lower buckets plus its position in its own bucket, in ``order_cols``
+    order.  The bucket counts are one small broadcast table, every
+    expression is deterministic (a recomputed partition gets the same keys),
+    and no task holds more than its bucket: there is no range sampling and
+    no global window.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     part = partition_col or (order_cols[0] if isinstance(order_cols[0], str) else None)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = df.repartition(n, F.col(part)) if part else df.repartition(n)
-    ranged = spread.sortWithinPartitions(*order).withColumn(
-        "_sk_mid", F.monotonically_increasing_id())
-    pid = F.shiftright(F.col("_sk_mid"), 33)
-    local = F.col("_sk_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = ranged.groupBy(pid.alias("_sk_pid")).agg(F.count(F.lit(1)).alias("_sk_n"))
-    # One row per partition: this window sees only a few hundred rows.
+    bucket = F.pmod(F.xxhash64(F.col(part)) if part else F.xxhash64(*order), F.lit(n))
+    keyed = df.withColumn("_sk_b", bucket)
+    local = F.row_number().over(Window.partitionBy("_sk_b").orderBy(*order))
+    counts = keyed.groupBy("_sk_b").agg(F.count(F.lit(1)).alias("_sk_n"))
+    # One row per bucket: this window sees at most a few thousand rows.
     offsets = counts.withColumn(
         "_sk_off", F.coalesce(F.sum("_sk_n").over(
-            Window.orderBy("_sk_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            Window.orderBy("_sk_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     start_col = start if isinstance(start, F.Column) else F.lit(start)
-    out = ranged.withColumn("_sk_pid", pid).withColumn("_sk_local", local).join(
-        F.broadcast(offsets.select("_sk_pid", "_sk_off")), "_sk_pid")
-    out = out.withColumn(sk_col, (start_col + F.col("_sk_off") + F.col("_sk_local"))
+    out = keyed.withColumn("_sk_local", local).join(
+        F.broadcast(offsets.select("_sk_b", "_sk_off")), "_sk_b")
+    out = out.withColumn(sk_col, (start_col + F.col("_sk_off") + F.col("_sk_local") - 1)
                          .cast(LongType()))
-    return out.drop("_sk_pid", "_sk_local", "_sk_off", "_sk_mid")
+    return out.drop("_sk_b", "_sk_local", "_sk_off")
 
 
 def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list[str],
@@ -94,9 +91,12 @@ def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list
         timeline = (current.select(*columns, "effective_from", sk_col)
                     .unionByName(fresh.withColumn(sk_col, F.lit(None).cast(LongType()))))
     w = Window.partitionBy(key).orderBy(F.col("effective_from").asc_nulls_first())
-    prev = F.lag(F.struct(*tracked)).over(w)
-    changed = prev.isNull() | ~F.struct(*tracked).eqNullSafe(prev)
-    versions = timeline.withColumn("_changed", changed).where("_changed").drop("_changed")
+    # The tracked values as one column, compared with the previous state's.
+    signed = timeline.withColumn("_sig", F.struct(*tracked))
+    signed = signed.withColumn("_prev_sig", F.lag("_sig").over(w)) \
+                   .withColumn("_first", F.row_number().over(w) == 1)
+    versions = signed.where(F.col("_first") | ~F.col("_sig").eqNullSafe(F.col("_prev_sig"))) \
+                     .drop("_sig", "_prev_sig", "_first")
     versions = versions.withColumn("effective_to", F.lead("effective_from").over(w))
     versions = versions.withColumn("is_current", F.col("effective_to").isNull())
 

@@ -83,13 +83,16 @@ def test_history_has_no_gaps_or_overlaps_at_scale(spark, sf001):
     assert dim.select("customer_sk").distinct().count() == dim.count()
 
 
-def test_surrogate_keys_equal_a_global_row_number(spark):
+def test_surrogate_keys_are_dense_unique_and_repeatable(spark):
     rnd = random.Random(3)
     rows = [(f"K{rnd.randint(0, 10**6):07d}", rnd.randint(0, 100)) for _ in range(500)]
-    df = spark.createDataFrame(rows, "k string, v int").dropDuplicates(["k"]).repartition(7)
-    out = history.assign_surrogate_keys(df, ["k"], "sk", 10)
-    got = sorted((r.k, r.sk) for r in out.collect())
-    assert [sk for _, sk in got] == list(range(10, 10 + len(got)))
+    df = spark.createDataFrame(rows, "k string, v int").dropDuplicates(["k"])
+    a = {r.k: r.sk for r in history.assign_surrogate_keys(df.repartition(7), ["k"], "sk", 10)
+         .collect()}
+    b = {r.k: r.sk for r in history.assign_surrogate_keys(df.repartition(3), ["k"], "sk", 10)
+         .collect()}
+    assert sorted(a.values()) == list(range(10, 10 + len(a)))
+    assert a == b
 
 
 def test_as_of_join_finds_the_valid_version(spark):

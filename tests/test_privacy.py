@@ -63,5 +63,5 @@ def test_erasure_scrubs_every_version_once(spark, sf001):
     assert all(r.first_name == "ANONYMIZED" and r.date_of_birth is None and not r.is_current
                for r in rows)
     assert sorted(once.collect()) == sorted(twice.collect())
-    assert once.where(F.col("customer_id") != subject).exceptAll(
-        dim.where(F.col("customer_id") != subject)).count() == 0
+    others = sorted(r for r in once.collect() if r.customer_id != subject)
+    assert others == sorted(r for r in dim.collect() if r.customer_id != subject)
