@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from ledgerlake.plans import (
-    audit, gold, monitoring, payments, privacy, silver, star,
+    audit, gold, governance, monitoring, payments, privacy, silver, star,
 )
 from ledgerlake.plans.oracle import load_oracles
 from tests.compare import assert_same_rows
@@ -73,6 +73,11 @@ QUERIES = {
     "fact_credit_card_usage": star.fact_credit_card_usage,
     "customer_fraud_profiles": gold.customer_fraud_profiles,
     "fraud_alerts": gold.fraud_alerts,
+    "restrict_processing": privacy.restrict_processing,
+    "dim_branch": star.dim_branch,
+    "customer_holdings": gold.customer_holdings,
+    "transactions_masked": governance.transactions_masked,
+    "accounts_masked": governance.accounts_masked,
 }
 
 TABLES = ["customers", "accounts", "bank_transactions", "loans", "credit_cards", "customer_cdc",
