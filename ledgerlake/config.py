@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-# Reference instant for every job that would otherwise read the wall clock.
+# Fixed instant used by every job that would otherwise read the wall clock.
 DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
 

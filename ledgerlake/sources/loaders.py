@@ -179,7 +179,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def conform_table(df: DataFrame, schema: StructType, defaults: dict | None = None,
                   required: list[str] | None = None, checks: dict | None = None,
                   generated: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply a table's declared contract to incoming rows.
+    """Apply a table's declared schema and rules to incoming rows.
 
     Columns are cast leniently to ``schema``; ``defaults`` fill NULLs
     (column -> literal); ``generated`` columns are computed from SQL
