@@ -114,3 +114,19 @@ def on_or_after(df, ts_col: str, start: Column, end: Column | None = None,
         if end is not None:
             cond = cond & (F.col(day_col) <= F.to_date(end))
     return df.where(cond)
+
+
+def round_ratio(numerator, denominator, scale: int, times: int = 1) -> Column:
+    """round(times * numerator / denominator, scale) in DECIMAL, returned as a double.
+
+    Doubles such as 1044.3 / 12 land just below a half (87.02499...), so a
+    double round gives 87.02 where exact arithmetic gives 87.03; dividing
+    in DECIMAL keeps half-way cases exact.
+    """
+    n = numerator if isinstance(numerator, Column) else F.col(numerator)
+    d = denominator if isinstance(denominator, Column) else F.col(denominator)
+    # Types sized so that Spark keeps 14 places in the quotient and 10 after
+    # scaling (wide DECIMAL(38, x) operands would be cut to 6 places first).
+    quotient = n.cast("decimal(20,4)") / d.cast("decimal(20,8)")
+    value = quotient * F.lit(times).cast("decimal(3,0)")
+    return F.round(value, scale).cast("double")

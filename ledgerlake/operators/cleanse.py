@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rules import (
-    date_lit, days_between, first_match, flag, ts_lit,
+    date_lit, days_between, first_match, flag, round_ratio, ts_lit,
 )
 from ledgerlake.operators.dedupe import latest_per_key
 from ledgerlake.operators.expectations import Expectation, apply_expectations
@@ -218,8 +218,8 @@ def loans_derived(loans: DataFrame, as_of=None) -> DataFrame:
                                       F.lit(0.0)),
         "months_remaining": F.coalesce(F.months_between(F.col("maturity_date"), now),
                                        F.lit(0.0)),
-        "percent_paid": F.when(F.col("loan_amount") > 0, F.round(
-            F.lit(100.0) * F.col("total_paid") / F.col("loan_amount"), 2)).otherwise(0.0),
+        "percent_paid": F.when(F.col("loan_amount") > 0, round_ratio(
+            "total_paid", "loan_amount", 2, times=100)).otherwise(0.0),
         "payment_performance": first_match((missed == 0, "Excellent"), (missed <= 1, "Good"),
                                            (missed <= 3, "Fair"), otherwise="Poor"),
         "delinquency_status": first_match((dpd == 0, "Current"), (dpd <= 30, "30 Days"),
@@ -299,14 +299,14 @@ def credit_cards_derived(cards: DataFrame, as_of=None) -> DataFrame:
         "credit_limit_category": first_match((limit < 5000, "Basic"),
                                              (limit < 15000, "Standard"),
                                              (limit < 30000, "Premium"), otherwise="Elite"),
-        "monthly_spend_estimate": F.when(a > 0, F.round(F.col("current_balance") / a, 2))
+        "monthly_spend_estimate": F.when(a > 0, round_ratio("current_balance", a, 2))
                                    .otherwise(0.0),
-        "rewards_earn_rate_monthly": F.when(a > 0, F.round(F.col("rewards_earned_ytd") / a, 0))
+        "rewards_earn_rate_monthly": F.when(a > 0, round_ratio("rewards_earned_ytd", a, 0))
                                       .otherwise(0.0),
         "is_at_risk": flag((u > 80) | F.col("is_delinquent") | (missed >= 2)),
         "min_payment_to_balance_ratio": F.when(
             F.col("statement_balance") > 0,
-            F.round(F.lit(100.0) * F.col("minimum_payment") / F.col("statement_balance"), 2)
+            round_ratio("minimum_payment", "statement_balance", 2, times=100)
         ).otherwise(0.0),
         "paying_minimum_only": flag((F.col("last_payment_amount") > 0)
                                     & (F.col("last_payment_amount")

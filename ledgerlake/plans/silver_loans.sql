@@ -34,8 +34,9 @@ SELECT loan_id, customer_id, loan_type, loan_purpose, loan_amount, interest_rate
   loan_to_value_ratio, debt_to_income_ratio, payments_made, missed_payments, days_past_due,
   is_delinquent, is_default, payment_frequency, auto_pay_enabled, underwriter_id, branch_id,
   created_at, updated_at, loan_age_months, months_remaining,
-  CASE WHEN loan_amount > 0 THEN round(100.0 * total_paid / loan_amount, 2) ELSE 0 END
-    AS percent_paid,
+  CASE WHEN loan_amount > 0
+       THEN round(total_paid::DECIMAL(38,10) * 10000 / loan_amount) / 100
+       ELSE 0 END AS percent_paid,
   CASE WHEN missed_payments = 0 THEN 'Excellent' WHEN missed_payments <= 1 THEN 'Good'
        WHEN missed_payments <= 3 THEN 'Fair' ELSE 'Poor' END AS payment_performance,
   CASE WHEN days_past_due = 0 THEN 'Current' WHEN days_past_due <= 30 THEN '30 Days'
