@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.session import checkpoint_dir
 
 SLICES = 64
+HEAD = 16
 
 
 def normalised(text: Column) -> Column:
@@ -35,9 +36,12 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         "doc_id", length.alias("length"), normalised(F.col("text")).alias("content"),
         F.pmod(F.xxhash64("doc_id", length), F.lit(SLICES)).alias("slice"))
+    # Splitters are sampled on the driver, so they hold a content's head and hash, not all of it.
+    rows = rows.withColumns({"head": F.left("content", F.lit(HEAD)),
+                             "mark": F.xxhash64("content")})
     best_first = [F.desc("length"), F.asc_nulls_last("doc_id")]
-    in_slice = Window.partitionBy("content", "slice").orderBy(*best_first)
-    rows = (rows.repartitionByRange("content", "slice")
+    in_slice = Window.partitionBy("head", "mark", "slice", "content").orderBy(*best_first)
+    rows = (rows.repartitionByRange("head", "mark", "slice")
             .withColumn("place", F.row_number().over(in_slice))
             .select("doc_id", "length", "slice", "place",
                     F.sha2("content", 256).alias("text_sha256"))

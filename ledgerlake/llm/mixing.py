@@ -65,8 +65,9 @@ class Mix:
     """One mix of a documents table.
 
     ``documents``: a row for each row of the table, with doc_id, source,
-    size, source_size, target, part and place (part and place tell repeated
-    rows apart) and start, its first word's place in the source's line.
+    size, source_size, target, mark (a hash of the text), part and place
+    (these tell repeated rows apart) and start, its first word's place in
+    the source's line.
     ``slots``: a row for each slot of the mix, with source, shard, slot and
     block.
     """
@@ -80,7 +81,8 @@ class Mix:
     def _lines(self, documents: DataFrame) -> DataFrame:
         """Lay the words of each source in one line, by sums over parts and within them."""
         size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-        rows = documents.select("doc_id", "source", size.alias("size")).withColumn(
+        rows = documents.select("doc_id", "source", size.alias("size"),
+                                F.xxhash64("text").alias("mark")).withColumn(
             "part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(PARTS))).checkpoint()
         parts = rows.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
         targets = source_targets(parts.groupBy("source").agg(
@@ -91,7 +93,7 @@ class Mix:
                                                           F.lit(0)))
         parts = parts.join(targets.withColumnRenamed("source", "of"),
                            F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        in_part = Window.partitionBy("source", "part").orderBy("doc_id", "size")
+        in_part = Window.partitionBy("source", "part").orderBy("doc_id", "size", "mark")
         rows = rows.select(
             "*", F.row_number().over(in_part).alias("place"),
             F.coalesce(F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, -1)),
@@ -100,7 +102,7 @@ class Mix:
                              "part_start", "source_size", "target")
         same = F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))
         return rows.join(parts, same).select(
-            "doc_id", "source", "size", "source_size", "target", "part", "place",
+            "doc_id", "source", "size", "mark", "source_size", "target", "part", "place",
             (F.col("part_start") + F.col("offset")).alias("start"))
 
     def _slots(self) -> DataFrame:
@@ -140,7 +142,7 @@ class Mix:
             .alias("block"))
         begin = F.greatest(F.col("block") * length, "start")
         end = F.least((F.col("block") + 1) * length - 1, last)
-        return rows.select("doc_id", "source", "part", "place", "block",
+        return rows.select("doc_id", "mark", "source", "part", "place", "block",
                            (begin - F.col("start")).alias("first_word"),
                            (end - begin + 1).alias("words"))
 
@@ -165,36 +167,22 @@ class Mix:
     def texts(self, documents: DataFrame) -> DataFrame:
         """The mix itself: shard, source, slot, doc_id, first_word and text of each piece.
 
-        A block's pieces, in order of first_word within a document, make up
-        one training block.  Texts are cut where the documents are, before
-        slots ask for them; rows with the same doc_id give their own pieces.
+        The pieces of one slot make up one training block.  Each document's
+        text moves once, with all the cuts that slots ask of it.
         """
-        size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
         slots = self.slots.withColumnsRenamed({"source": "of", "block": "of_block"})
         same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block"))
-        pieces = self.pieces().join(slots, same).groupBy("doc_id", "source", "part", "place").agg(
-            F.collect_list(F.struct("shard", "slot", "first_word", "words")).alias("cuts"))
-        bodies = documents.select(
-            F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
-            size.alias("_size"), "text")
-        in_place = Window.partitionBy("_id", "_source", "_size").orderBy("text")
-        bodies = bodies.withColumn("_nth", F.row_number().over(in_place))
-        sized = self.documents.select("source", "part", "place", "size", "doc_id")
-        nth = Window.partitionBy("doc_id", "source", "size").orderBy("part", "place")
-        sized = sized.withColumn("nth", F.row_number().over(nth)).withColumnsRenamed(
-            {"source": "of", "part": "of_part", "place": "of_place", "doc_id": "of_id"})
-        same = (F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))
-                & (F.col("place") == F.col("of_place")))
-        pieces = pieces.join(sized, same).select("doc_id", "source", "size", "nth", "cuts")
-        same = (F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size"))
-                & F.col("source").eqNullSafe(F.col("_source")) & (F.col("nth") == F.col("_nth")))
+        cuts = self.pieces().join(slots, same).groupBy("doc_id", "mark").agg(F.collect_list(
+            F.struct("shard", "source", "slot", "first_word", "words")).alias("cuts"))
+        bodies = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_mark"),
+                                  "text").dropDuplicates(["_id", "_mark"])
+        same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))
         words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-        cut = F.transform("cuts", lambda c: F.struct(
-            c["shard"].alias("shard"), c["slot"].alias("slot"),
+        pieces = F.transform("cuts", lambda c: F.struct(
+            c["shard"].alias("shard"), c["source"].alias("source"), c["slot"].alias("slot"),
             c["first_word"].alias("first_word"),
             F.array_join(F.slice("all_words", c["first_word"].cast("int") + 1,
                                  c["words"].cast("int")), " ").alias("text")))
-        return (pieces.join(bodies, same).select("doc_id", "source", "cuts",
-                                                 words.alias("all_words"))
-                .select("doc_id", "source", F.inline(cut))
+        return (cuts.join(bodies, same).select("doc_id", "cuts", words.alias("all_words"))
+                .select("doc_id", F.inline(pieces))
                 .select("shard", "source", "slot", "doc_id", "first_word", "text"))
