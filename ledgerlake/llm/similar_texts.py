@@ -8,10 +8,9 @@ pairs of parts of a group; similar sets share one.  As k depends on size,
 sets are taken by bands of size, and a set that can be similar to smaller
 ones of the band below signs for that band as well.
 
-Equal sets count once.  Sets that share a signature are compared in full,
-but not each with each: a few rounds compare every set with one partner from
-another component, which joins the members of a large group, and then all
-pairs are compared that still lie in different components.
+Equal sets count once.  Sets that signatures join are compared in full by
+matrix products over blocks of sets, which give out one link for each set
+and not each similar pair.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
@@ -32,7 +31,8 @@ WORDS, PERCENT = 5, 80
 BAND_GROWTH = 1.5
 #: A pair of parts may be empty and is then no signature; sets with such pairs sign again.
 TRIES = 3
-ROUNDS = 3
+#: Sets in a block, and columns of a matrix product.
+BLOCK_SETS, COLUMNS = 256, 4096
 
 
 @cache
@@ -151,56 +151,63 @@ def _elements(documents: DataFrame, rows: DataFrame, wanted: DataFrame, words: i
             .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
-def _similar(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs a, b whose sets are similar, by full comparison."""
-    left = elements.select(F.col("set_id").alias("a"), F.col("elements").alias("of_a"))
-    right = elements.select(F.col("set_id").alias("b"), F.col("elements").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("both")).where(
-        F.col("common") * 100 >= (F.col("both") - F.col("common")) * percent).select("a", "b")
+def _compare(table: pa.Table, percent: int) -> pa.Table:
+    """Links among the sets of a table: each set with the smallest it is joined to by links.
 
-
-def _ordered(one: Column, other: Column) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+    Sets and elements make up a matrix of zeros and ones; its product with
+    itself, taken over some columns at a time, counts common elements.
+    """
+    names = table["set_id"].to_numpy()
+    elements = table["elements"].combine_chunks()
+    owner = np.repeat(np.arange(len(names)), np.diff(elements.offsets.to_numpy()))
+    sizes = np.bincount(owner, minlength=len(names))
+    _, column, times = np.unique(elements.flatten().to_numpy(), return_inverse=True,
+                                 return_counts=True)
+    column, owner = column[times[column] > 1], owner[times[column] > 1]
+    _, column = np.unique(column, return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(names), len(names)), dtype=np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (low, low + COLUMNS)))
+        matrix = np.zeros((len(names), COLUMNS), dtype=np.float32)
+        matrix[owner[part], column[part] - low] = 1
+        common += matrix @ matrix.T
+    either = sizes[:, None] + sizes - common
+    linked = common * 100.0 >= either * float(percent)
+    np.fill_diagonal(linked, True)
+    least = names.copy()
+    while True:
+        after = np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
+        if (after == least).all():
+            break
+        least = after
+    joined = least != names
+    return pa.table({"a": names[joined], "b": least[joined]})
 
 
 def _linked_sets(members: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Component of each set that is linked with another: node, component."""
-    spark = members.sparkSession
-    links = tested = spark.createDataFrame([], "a long, b long")
-    parts = spark.createDataFrame([], "node long, component long")
-    sizes = elements.select(F.col("set_id"), F.size("elements").alias("size"))
-    members = members.join(sizes, "set_id").checkpoint()
-    for turn in range(ROUNDS + 1):
-        placed = members.join(parts, members["set_id"] == parts["node"], "left").select(
-            "signature", "set_id", "size",
-            F.coalesce("component", "set_id").alias("component"))
-        mixed = placed.groupBy("signature").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("set_id", "component", "size"),
-                     F.xxhash64(F.lit(turn), "set_id")).alias("other")).where("low != high")
-        near = ((F.col("size") * 100 >= F.col("other.size") * percent)
-                & (F.col("other.size") * 100 >= F.col("size") * percent)
-                & (F.col("component") != F.col("other.component")))
-        if turn < ROUNDS:
-            pairs = placed.join(mixed, "signature").where(near).groupBy("set_id").agg(
-                F.min_by("other.set_id", F.xxhash64("other.set_id")).alias("partner"))
-            pairs = pairs.select(*_ordered(F.col("set_id"), F.col("partner"))).distinct()
-        else:
-            rest = placed.join(mixed.select("signature"), "signature")
-            others = rest.select("signature",
-                                 F.struct("set_id", "component", "size").alias("other"))
-            pairs = rest.join(others, "signature").where(
-                near & (F.col("set_id") < F.col("other.set_id"))).select(
-                F.col("set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
-        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
-        if pairs.isEmpty():
-            continue
-        links = links.unionAll(_similar(pairs, elements, percent)).checkpoint()
-        tested = tested.unionAll(pairs)
-        parts = components(links).checkpoint()
-    return parts
+    """Component of each set that is linked with another: node, component.
+
+    Signatures join sets to families, and only sets of a family are compared.
+    A large family is cut into blocks, and each two blocks meet in one group.
+    """
+    one = members.groupBy("signature").agg(F.min("set_id").alias("b"))
+    families = components(members.join(one, "signature").select(
+        F.col("set_id").alias("a"), "b")).withColumnRenamed("component", "family")
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    placed = families.join(sizes, "family").select(
+        F.col("node").alias("set_id"), "family", own.alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    groups = elements.join(placed, "set_id").select(
+        "set_id", "elements", "family", F.least("own", "other").alias("low"),
+        F.greatest("own", "other").alias("high")).groupBy("family", "low", "high")
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare(table, percent)
+
+    return components(groups.applyInArrow(compare, "a long, b long"))
 
 
 def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
