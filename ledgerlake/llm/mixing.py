@@ -155,12 +155,12 @@ class Mix:
         used = self.slots.groupBy("source", "block").agg(F.count("*").alias("uses"))
         used = used.withColumnsRenamed({"source": "of", "block": "of_block"})
         same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block"))
-        words = self.pieces().join(used, same).groupBy("source", "part", "place").agg(
+        words = self.pieces().join(used.hint("merge"), same).groupBy("source", "part", "place").agg(
             F.sum(F.col("words") * F.col("uses")).alias("taken"))
         words = words.withColumnsRenamed({"source": "of", "part": "of_part", "place": "of_place"})
         same = (F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part"))
                 & (F.col("place") == F.col("of_place")))
-        return self.documents.join(words, same, "left").select(
+        return self.documents.join(words.hint("merge"), same, "left").select(
             "doc_id", "size", "source_size", "target",
             F.coalesce("taken", F.lit(0)).alias("taken"))
 
@@ -172,7 +172,7 @@ class Mix:
         """
         slots = self.slots.withColumnsRenamed({"source": "of", "block": "of_block"})
         same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block"))
-        cuts = self.pieces().join(slots, same).groupBy("doc_id", "mark").agg(F.collect_list(
+        cuts = self.pieces().join(slots.hint("merge"), same).groupBy("doc_id", "mark").agg(F.collect_list(
             F.struct("shard", "source", "slot", "first_word", "words")).alias("cuts"))
         bodies = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_mark"),
                                   "text").dropDuplicates(["_id", "_mark"])
@@ -183,6 +183,6 @@ class Mix:
             c["first_word"].alias("first_word"),
             F.array_join(F.slice("all_words", c["first_word"].cast("int") + 1,
                                  c["words"].cast("int")), " ").alias("text")))
-        return (cuts.join(bodies, same).select("doc_id", "cuts", words.alias("all_words"))
+        return (cuts.join(bodies.hint("merge"), same).select("doc_id", "cuts", words.alias("all_words"))
                 .select("doc_id", F.inline(pieces))
                 .select("shard", "source", "slot", "doc_id", "first_word", "text"))
