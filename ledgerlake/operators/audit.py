@@ -38,7 +38,7 @@ def recent_log_events(audit: DataFrame, auth: DataFrame, as_of=None, hours: int
                .orderBy(F.col("event_timestamp").desc(), F.col("auth_id").desc()).limit(k))
     s = sus.select(F.lit("auth_suspicious").alias("source"), F.col("auth_id").alias("event_id"),
                    "event_timestamp", "user_email", "event_type", "success")
-    return a.unionByName(s)
+    return a.unionByName(s).orderBy(F.col("event_timestamp").desc(), "source", "event_id")
 
 
 def recent_pii_access(audit: DataFrame, as_of=None, days: int = 30) -> DataFrame:

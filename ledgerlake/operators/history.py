@@ -82,8 +82,10 @@ def scd2_merge(dim: DataFrame | None, states: DataFrame, key: str, tracked: list
     else:
         current = dim.where(F.col("is_current"))
         closed = dim.where(~F.col("is_current"))
-        opened_at = current.select(key, F.col("effective_from").alias("_open_from"))
-        # States at or before the open version are already applied (idempotence).
+        # States up to a key's latest change are already applied (idempotence).  That change may
+        # be the end of its last version: old states don't reopen an erased or deleted key.
+        opened_at = dim.groupBy(key).agg(
+            F.max(F.greatest("effective_from", "effective_to")).alias("_open_from"))
         fresh = (incoming.join(opened_at, key, "left")
                          .where(F.col("_open_from").isNull()
                                 | (F.col("effective_from") > F.col("_open_from")))
@@ -186,12 +188,15 @@ def scd2_version_stats(dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_customers"))
 
 
-def apply_changes_batch(changes: DataFrame, state: DataFrame | None = None) -> DataFrame:
+def apply_changes_batch(changes: DataFrame, state: DataFrame | None = None,
+                        keep_deleted: bool = False) -> DataFrame:
     """Current-state table from a change feed: last write per key wins.
 
     ``state`` is the table so far (with ``last_commit_version``); the batch
     wins for keys whose highest version in it is newer.  A delete removes
-    the key.  Replays and out-of-order arrival give the same result.
+    the key.  Replays and out-of-order arrival give the same result, also
+    over several batches if deleted keys are kept: these then stay as rows
+    with ``is_deleted``, a version and no other values.
     """
     from ledgerlake.sources.schemas import column_names
     cols = column_names("customers")
@@ -202,12 +207,19 @@ def apply_changes_batch(changes: DataFrame, state: DataFrame | None = None) -> D
                       F.col("_change_type").alias("t"), F.struct(*cols).alias("img"))
     latest = rows.groupBy("customer_id").agg(F.max(packed).alias("m"))
     if state is not None:
+        gone = F.col("is_deleted").cast("boolean") if "is_deleted" in state.columns else F.lit(False)
         prior = state.select("customer_id", F.struct(
-            F.col("last_commit_version").alias("v"), F.lit(1).alias("r"),
-            F.lit("state").alias("t"), F.struct(*cols).alias("img")).alias("m"))
+            F.col("last_commit_version").alias("v"), F.when(gone, 2).otherwise(1).alias("r"),
+            F.when(gone, "delete").otherwise("state").alias("t"),
+            F.struct(*cols).alias("img")).alias("m"))
         latest = latest.unionByName(prior).groupBy("customer_id").agg(F.max("m").alias("m"))
-    return (latest.where(F.col("m.t") != "delete")
-                  .select("m.img.*", F.col("m.v").alias("last_commit_version")))
+    gone = F.col("m.t") == "delete"
+    if not keep_deleted:
+        return latest.where(~gone).select("m.img.*", F.col("m.v").alias("last_commit_version"))
+    image = [F.col("customer_id") if c == "customer_id" else F.when(~gone, F.col(f"m.img.{c}"))
+             .alias(c) for c in cols]
+    return latest.select(*image, F.col("m.v").alias("last_commit_version"),
+                         gone.alias("is_deleted"))
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, key: str, version: int = 1,

@@ -8,6 +8,7 @@ domain rule are split off to a quarantine with the rule that failed.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,14 +72,13 @@ def load_bronze_transactions(spark: SparkSession, source: str, target: str,
                              quarantine: str) -> DataFrame:
     """Load raw transaction files into a bronze table partitioned by day.
 
-    The write replaces exactly the day partitions present in this load, so
-    re-running over the same files leaves the same table.
+    Rows are kept by day and load, so loading the same source again replaces
+    what it gave before, and another source adds its rows to days that are
+    already there.
     """
     ensure_utc(spark)
-    ok, bad = bronze_transactions(spark.read.parquet(source))
-    write_partitions(ok, target, ["transaction_day"])
-    bad.write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(target)
+    return write_load(*bronze_transactions(spark.read.parquet(source)), source, target,
+                      quarantine, "transaction_day")
 
 
 # --------------------------------------------------------- instant payments
@@ -102,16 +102,15 @@ def bronze_instant_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def load_instant_payments(spark: SparkSession, source: str, target: str,
                           quarantine: str) -> DataFrame:
+    """Load raw payment messages into a bronze table by day and load, as transactions are."""
     ensure_utc(spark)
-    ok, bad = bronze_instant_payments(spark.read.parquet(source))
-    write_partitions(ok, target, ["payment_date"])
-    bad.write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(target)
+    return write_load(*bronze_instant_payments(spark.read.parquet(source)), source, target,
+                      quarantine, "payment_date")
 
 
 # ---------------------------------------------------------------- audit log
 
-AUDIT_REQUIRED = ["event_timestamp", "user_email", "event_type", "success"]
+AUDIT_REQUIRED = ["audit_id", "event_timestamp", "user_email", "event_type", "success"]
 
 
 def audit_rows_to_append(raw: DataFrame, existing: DataFrame | None = None
@@ -122,7 +121,7 @@ def audit_rows_to_append(raw: DataFrame, existing: DataFrame | None = None
     ok = ok.withColumn("event_date", F.when(F.col("event_date").isNull()
                                             | (F.col("event_date") != day), day)
                                        .otherwise(F.col("event_date")))
-    ok = one_per_id(ok.where(F.col("audit_id").isNotNull()), "audit_id")
+    ok = one_per_id(ok, "audit_id")
     if existing is not None:
         ok = ok.join(existing.select("audit_id"), "audit_id", "left_anti")
     return ok, bad
@@ -158,16 +157,27 @@ def write_append(df: DataFrame, target: str) -> None:
 
 def write_partitions(df: DataFrame, target: str, by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (idempotent re-runs)."""
-    (df.repartition(*[F.col(c) for c in by])
+    # Rebalancing keeps a partition's rows together but splits those too large for one task.
+    (df.hint("rebalance", *[F.col(c) for c in by])
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).parquet(target))
 
 
+def write_load(accepted: DataFrame, rejected: DataFrame, source: str, target: str,
+               quarantine: str, day: str) -> DataFrame:
+    """Store a load's rows under its own partitions; returns the whole table without load ids."""
+    load = F.lit(hashlib.sha256(source.encode()).hexdigest()[:16])
+    write_partitions(accepted.withColumn("load_id", load), target, [day, "load_id"])
+    write_partitions(rejected.withColumn("load_id", load), quarantine, ["load_id"])
+    return accepted.sparkSession.read.parquet(target).drop("load_id")
+
+
 def write_clustered(df: DataFrame, target: str, by: list[str],
                     files: int | None = None) -> None:
     """Rewrite rows into range-clustered files so a key lookup reads few files."""
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, *[F.col(c) for c in by])
+    by_range = [F.col(c) for c in by]
+    # Without a number of files, adaptive execution sizes them by the data.
+    (df.repartitionByRange(*([files] if files else []), *by_range)
        .sortWithinPartitions(*by)
        .write.mode("overwrite").parquet(target))
 

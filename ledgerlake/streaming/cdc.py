@@ -168,9 +168,9 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
 
 
 def current_state_path(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest committed version of a current-state table."""
+    """Folder of the live rows in the newest committed version of a current-state table."""
     v = _versions(spark, target)
-    return f"{target}/v={v[-1]}" if v else None
+    return f"{target}/v={v[-1]}/is_deleted=false" if v else None
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -179,13 +179,15 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     The new state is written to ``v=<batch_id + 1>`` from the newest version
     before this batch, never to the folder being read; a replayed batch id
     rewrites the same folder with the same rows, so replays are harmless.
+    Deleted keys stay, apart from the live rows, so an older update that
+    comes later doesn't bring them back.
     """
     from ledgerlake.operators.history import apply_changes_batch
     spark = batch.sparkSession
     older = [v for v in _versions(spark, target) if v <= batch_id]
     state = spark.read.parquet(f"{target}/v={older[-1]}") if older else None
-    new = apply_changes_batch(batch, state)
-    new.write.mode("overwrite").parquet(f"{target}/v={batch_id + 1}")
+    new = apply_changes_batch(batch, state, keep_deleted=True)
+    new.write.mode("overwrite").partitionBy("is_deleted").parquet(f"{target}/v={batch_id + 1}")
 
 
 def start_customer_upserts(spark: SparkSession, source: str, target: str, checkpoint: str,

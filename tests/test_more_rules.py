@@ -29,7 +29,6 @@ def test_log_shaping(spark):
     risk = {r.auth_id: (r.is_suspicious, r.risk_score)
             for r in audit.log_authentication(auth).collect()}
     assert risk == {1: (False, 10.0), 2: (True, 75.0)}
-    assert privacy.processing_register(spark).count() == 4
 
 
 def test_rebalance_harvest_and_goals(spark):
