@@ -77,15 +77,16 @@ def _features(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 def learn(labelled: DataFrame, label: str, seed: int = 0) -> TextClassifier | None:
     """Fit a classifier on rows of text and a 0/1 label.
 
-    At most about ``SAMPLE_DOCUMENTS`` rows are drawn; rows without a label
-    are left out.  None if either label is missing.
+    At most about ``SAMPLE_DOCUMENTS`` rows are drawn and written once; rows
+    without a label are left out.  None if either label is missing.
     """
+    checkpoint_dir(labelled.sparkSession)
     rows = labelled.select("text", F.col(label).cast("int").alias("label")).where(
         F.col("label").isin(0, 1))
     total = rows.count()
     if not total:
         return None
-    rows = rows.sample(min(1.0, SAMPLE_DOCUMENTS / total), seed)
+    rows = rows.sample(min(1.0, SAMPLE_DOCUMENTS / total), seed).checkpoint()
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
