@@ -57,12 +57,12 @@ def revenue_based_repayment(financing: DataFrame, daily_sales: DataFrame) -> Dat
     j = daily_sales.join(financing, "merchant_id").where(F.col("sale_date") >= F.col("start_date"))
     owed = F.col("principal") * F.col("factor_rate")
     due = F.col("sales") * F.col("repayment_pct") / F.lit(100.0)
-    w = Window.partitionBy("merchant_id").orderBy("sale_date").rowsBetween(
-        Window.unboundedPreceding, 0)
+    by_day = Window.partitionBy("merchant_id").orderBy("sale_date")
+    w = by_day.rowsBetween(Window.unboundedPreceding, 0)
     out = j.withColumns({"total_owed": owed, "scheduled_repayment": due})
     out = out.withColumn("_cum", F.sum("scheduled_repayment").over(w))
     capped = F.least(F.col("_cum"), F.col("total_owed"))
-    prev = F.least(F.col("_cum") - F.col("scheduled_repayment"), F.col("total_owed"))
+    prev = F.coalesce(F.lag(capped).over(by_day), F.lit(0.0))
     return out.select("merchant_id", "sale_date", "sales", "total_owed", "scheduled_repayment",
                       (capped - prev).alias("repayment"), capped.alias("cumulative_repaid"),
                       (F.col("total_owed") - capped).alias("remaining_owed"))

@@ -53,14 +53,20 @@ def top_partners_by_volume(partners: DataFrame, txns: DataFrame, as_of=None,
 
 
 def partner_revenue_share(txns: DataFrame, partners: DataFrame, fee_rate: str = "0.029",
-                          fee_fixed: str = "0.30", partner_share_pct: str = "20") -> DataFrame:
-    """Per partner and month: fees of 2.9% + 0.30 per transaction, 20% to the partner."""
+                          fee_fixed: str = "0.30", partner_share_pct: str = "20",
+                          platform_fee: str = "500") -> DataFrame:
+    """Per partner and month: fees of 2.9% + 0.30 per transaction, 20% to the partner.
+
+    ``platform_fee`` is owed for each month with transactions and is not shared.
+    """
     dec = "decimal(18,4)"
     fee = F.col("amount").cast(dec) * F.lit(fee_rate).cast(dec) + F.lit(fee_fixed).cast(dec)
     month = F.date_trunc("month", "transaction_date").cast("date")
     per = txns.groupBy("partner_id", month.alias("month")).agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum(fee).alias("total_fees"))
+        F.count(F.lit(1)).alias("transactions"), F.sum(fee).alias("total_fees"),
+        F.sum(F.col("amount").cast(dec)).alias("volume"))
     share = F.col("total_fees") * F.lit(partner_share_pct).cast(dec) / F.lit(100)
     return per.join(partners.select("partner_id", "partner_name"), "partner_id", "left") \
               .withColumns({"partner_share": share,
-                            "platform_share": F.col("total_fees") - share})
+                            "platform_share": F.col("total_fees") - share,
+                            "platform_fee": F.lit(platform_fee).cast(dec)})

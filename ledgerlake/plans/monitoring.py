@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import cleanse, quality
+from ledgerlake.operators import quality
 from ledgerlake.operators.fraud import fraud_alerts
 from ledgerlake.plans.common import Layers
 from ledgerlake.sources import loaders
@@ -97,16 +97,3 @@ def compact_transactions_table(spark: SparkSession, source_dir: str, as_of=None)
     silver = layers.transactions_lean.select(*cols)
     return (silver.repartitionByRange(F.col("customer_id"), F.col("transaction_date"))
                   .sortWithinPartitions("customer_id", "transaction_date"))
-
-
-def silver_subsets(spark: SparkSession, source_dir: str, as_of=None) -> dict[str, DataFrame]:
-    """The filtered subsets each silver job also writes."""
-    layers = Layers(spark, source_dir, as_of)
-    return {
-        "customers_kyc_validated": cleanse.customers_kyc_validated(layers.customers),
-        "customers_premium": cleanse.customers_premium(layers.customers),
-        "accounts_active": cleanse.accounts_active(layers.accounts),
-        "transactions_completed": cleanse.transactions_completed(layers.transactions_lean),
-        "loans_active": cleanse.loans_active(layers.loans),
-        "credit_cards_active": cleanse.credit_cards_active(layers.cards),
-    }

@@ -14,8 +14,9 @@ def export_customer_data(spark: SparkSession, source_dir: str, as_of=None) -> Da
     requests = Layers(spark, source_dir, as_of).bronze.privacy_requests
     subj = privacy.subjects(requests, "ACCESS", "PORTABILITY")
     layers = SubjectLayers(spark, source_dir, subj, as_of)
-    dim_c = history.scd2_customer(layers.table("customers")).where("is_current")
-    dim_a = history.scd2_account(layers.table("accounts")).where("is_current")
+    # Surrogate keys are numbered over the whole dimension, so it is built in full.
+    dim_c = history.scd2_customer(layers.bronze.customers).where("is_current")
+    dim_a = history.scd2_account(layers.bronze.accounts).where("is_current")
     return privacy.export_customer_data(subj, [
         ("personal", "dim_customer", dim_c),
         ("accounts", "dim_account", dim_a),

@@ -74,6 +74,17 @@ def top_cost_users(spark: SparkSession, source_dir: str, as_of=None, days: int =
     return costs.top_cost_users(cluster_cost_reports(spark, source_dir, as_of), as_of, days, k)
 
 
+def cost_summary(spark: SparkSession, source_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    """Total and mean cost, clusters and users of the last ``days`` days, in one row."""
+    return costs.cost_summary(cluster_cost_reports(spark, source_dir, as_of), as_of, days)
+
+
+def long_running_usage(spark: SparkSession, source_dir: str, as_of=None,
+                       hours: float = 8.0) -> DataFrame:
+    """Sessions of the last week above ``hours``, and whether they call for an alert."""
+    return costs.long_running_usage(cluster_cost_reports(spark, source_dir, as_of), as_of, hours)
+
+
 def _catalog(layers: Layers) -> DataFrame:
     return registry.catalog_from_tables({n: layers.bronze.table(n) for n in MONITORED_TABLES})
 
@@ -84,6 +95,24 @@ def pii_registry_reports(spark: SparkSession, source_dir: str, as_of=None) -> Da
     return registry.pii_columns_by_table(reg)
 
 
+def pii_by_classification(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """PII columns by class, type and sensitivity."""
+    return registry.pii_by_classification(
+        registry.build_registry(_catalog(Layers(spark, source_dir, as_of))))
+
+
+def pii_special_category(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Columns with data of a special category, with consent and retention rules."""
+    return registry.pii_special_category(
+        registry.build_registry(_catalog(Layers(spark, source_dir, as_of))))
+
+
+def pii_registry_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Totals of tables and columns with PII, in one row."""
+    return registry.pii_registry_summary(
+        registry.build_registry(_catalog(Layers(spark, source_dir, as_of))))
+
+
 def classified_columns(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Every catalogue column with its PII classification (if any)."""
     cat = _catalog(Layers(spark, source_dir, as_of))
@@ -105,3 +134,21 @@ def payment_splits(spark: SparkSession, source_dir: str, as_of=None,
     sales = txns.where((F.col("status") == "Completed") & (F.col("transaction_type") == "Purchase")
                        & F.col("merchant_id").isNotNull())
     return embedded.split_payments(sales, platform_pct)
+
+
+def revenue_based_repayment(spark: SparkSession, source_dir: str, as_of=None,
+                            principal: float = 1000.0, factor_rate: float = 1.2,
+                            repayment_percent: float = 10.0) -> DataFrame:
+    """Repayment of each merchant's working capital from a share of daily card sales."""
+    txns = Layers(spark, source_dir, as_of).transactions_lean
+    sales = txns.where((F.col("status") == "Completed") & (F.col("transaction_type") == "Purchase")
+                       & F.col("merchant_id").isNotNull())
+    daily = sales.groupBy("merchant_id", F.to_date("transaction_date").alias("sale_date")).agg(
+        F.sum(F.col("amount").cast("decimal(28,10)")).cast("double").alias("sales"))
+    financing = daily.groupBy("merchant_id").agg(
+        F.min("sale_date").alias("start_date"), F.lit(principal).alias("principal"),
+        F.lit(factor_rate).alias("factor_rate"), F.lit(repayment_percent).alias("repayment_pct"))
+    return embedded.revenue_based_repayment(financing, daily).select(
+        "merchant_id", F.col("sale_date").alias("sales_day"), F.col("sales").alias("daily_sales"),
+        "repayment", F.col("cumulative_repaid").alias("total_repaid"),
+        F.col("remaining_owed").alias("remaining_balance"))

@@ -77,3 +77,28 @@ def loans_delinquent(spark: SparkSession, source_dir: str, as_of=None) -> DataFr
     df = cleanse.loans_delinquent(silver_loans(spark, source_dir, as_of))
     keep = BankTables(spark, source_dir).loans.columns
     return df.select(*keep, "loan_status_clean", "severity")
+
+
+def customers_kyc_validated(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Active customers whose identity is verified."""
+    return cleanse.customers_kyc_validated(silver_customers(spark, source_dir, as_of))
+
+
+def customers_premium(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Premium and gold customers with a credit score of 700 or more."""
+    return cleanse.customers_premium(silver_customers(spark, source_dir, as_of))
+
+
+def accounts_active(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Active accounts that are not dormant."""
+    return cleanse.accounts_active(silver_accounts(spark, source_dir, as_of))
+
+
+def loans_active(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Loans still being repaid."""
+    return cleanse.loans_active(silver_loans(spark, source_dir, as_of))
+
+
+def credit_cards_active(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Cards in use."""
+    return cleanse.credit_cards_active(silver_credit_cards(spark, source_dir, as_of))
