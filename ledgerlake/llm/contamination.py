@@ -1,10 +1,10 @@
 """Benchmark items that occur in documents, also when edited.
 
-Runs of three words are seeds.  Of each item those seeds are used that are
-rarest in the corpus, counted over all documents.  Where a document has a
-seed, the words around it are aligned with the item by Smith-Waterman: one
-point for an equal word, minus one for a changed, missing or added word.
-The best alignment, divided by the item's length, is the similarity.
+Runs of three words are seeds.  Wherever a document has any seed of an item,
+the words around it are aligned with the item by Smith-Waterman: one point
+for an equal word, minus one for a changed, missing or added word.  The best
+alignment, divided by the item's length, is the similarity.  All seeds count,
+since an edited copy may have kept only those that are frequent elsewhere.
 
 White space, ASCII punctuation and the case of A-Z do not count.
 """
@@ -23,8 +23,6 @@ from ledgerlake.llm.words import shingles, split_words, text_slices
 
 SEED_WORDS = 3
 LEAST_SIMILARITY = 0.5
-#: Share of an item's seeds that are used, the rarest first.
-USED_SEEDS = 0.5
 #: Benchmark items held by each task at a time; more are taken in further blocks.
 BLOCK_ITEMS = 20_000
 #: Cells of the alignment table that are worked on together.
@@ -66,7 +64,7 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, keys), len(table) - 1)] == keys
 
 
-def item_seeds(documents: DataFrame, benchmark: DataFrame) -> Iterator[ItemSeeds]:
+def item_seeds(benchmark: DataFrame) -> Iterator[ItemSeeds]:
     """Seeds of the benchmark's items (item_id, text), in blocks of bounded size.
 
     Items with fewer words than a seed have none and are never found.
@@ -86,36 +84,9 @@ def item_seeds(documents: DataFrame, benchmark: DataFrame) -> Iterator[ItemSeeds
         bounds = np.array(bounds)
         seeds, place = _seeds(words, bounds)
         item = np.searchsorted(bounds, place, "right") - 1
-        times = _corpus_counts(documents, np.unique(seeds))
-        order = np.lexsort((place, times[np.searchsorted(np.unique(seeds), seeds)], item))
-        rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
-        size = np.bincount(item, minlength=len(ids))[item[order]]
-        used = order[rank < np.maximum(1, np.ceil(size * USED_SEEDS))]
-        used = used[np.argsort(seeds[used], kind="stable")]
-        yield ItemSeeds(ids, words, bounds, seeds[used], item[used],
-                        place[used] - bounds[item[used]])
-
-
-def _corpus_counts(documents: DataFrame, seeds: np.ndarray) -> np.ndarray:
-    """How often each of some sorted seeds occurs in all documents."""
-    shared = documents.sparkSession.sparkContext.broadcast(seeds)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), dtype=np.int64)
-        for batch in batches:
-            for _, _, data, offsets in text_slices(batch["text"]):
-                found, _ = _seeds(*_plain_words(data, offsets))
-                found = found[_find(shared.value, found)]
-                total += np.bincount(np.searchsorted(shared.value, found), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])],
-                                         names=["seed", "times"])
-
-    times = np.zeros(len(seeds), dtype=np.int64)
-    rows = documents.select("text").mapInArrow(tally, "seed long, times long").groupBy("seed").agg(
-        F.sum("times").alias("times")).toPandas()
-    times[rows["seed"].to_numpy(int)] = rows["times"]
-    return times
+        order = np.argsort(seeds, kind="stable")
+        yield ItemSeeds(ids, words, bounds, seeds[order], item[order],
+                        place[order] - bounds[item[order]])
 
 
 def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +134,8 @@ def find_items(index: ItemSeeds, text: pa.Array) -> Iterator[tuple[np.ndarray, .
         size = index.bounds[item + 1] - index.bounds[item]
         begin = place - index.place[entry]
         owner = np.searchsorted(bounds, place, "right") - 1
-        # Hits of an item within half its length share a window that reaches as far beyond.
+        # Hits of an item within half its length share a window.  Edits move an occurrence that
+        # is similar enough by half a length more, so the window reaches a whole length beyond.
         near = begin // np.maximum(size // 2, 1)
         _, kept = np.unique(np.stack([owner, item, near]), axis=1, return_index=True)
         kept = kept[np.argsort(size[kept], kind="stable")]
@@ -172,7 +144,7 @@ def find_items(index: ItemSeeds, text: pa.Array) -> Iterator[tuple[np.ndarray, .
             longest = size[kept[-1]]
             batch, kept = (kept[-max(1, CELLS // (3 * longest + 1)):],
                            kept[:-max(1, CELLS // (3 * longest + 1))])
-            slack = size[batch] // 2 + 1
+            slack = size[batch] + 1
             start = np.maximum(begin[batch] - slack, bounds[owner[batch]])
             end = np.minimum(begin[batch] + size[batch] + slack, bounds[owner[batch] + 1])
             items = _gather(index.words, index.bounds[item[batch]], index.bounds[item[batch] + 1])
@@ -198,7 +170,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = [frame.schema[name].dataType.simpleString()
              for frame, name in ((documents, "doc_id"), (benchmark, "item_id"))]
     result = None
-    for index in item_seeds(documents, benchmark):
+    for index in item_seeds(benchmark):
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def find(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -219,7 +191,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
     kept = documents
-    for index in item_seeds(documents, benchmark):
+    for index in item_seeds(benchmark):
         kept = kept.where(F.arrow_udf(_without_items(documents, index), "boolean")("text"))
     return kept
 

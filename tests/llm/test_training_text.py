@@ -190,6 +190,19 @@ def test_edited_benchmark_items_are_found(spark, odd, none):
     assert contamination.drop_contaminated(odd, benchmark.limit(0)).count() == len(ODD)
 
 
+def test_heavily_edited_items_are_found_beside_a_whole_copy(spark):
+    item = prose(1, 40)
+    edited = [w if k % 5 else "changed" for k, w in enumerate(item)]
+    for others in ([], [(1, " ".join(item))]):
+        documents = spark.createDataFrame([*others, (2, " ".join(prose(2, 90) + edited))],
+                                          "doc_id long, text string")
+        benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+        found = {r["doc_id"]: r["similarity"]
+                 for r in contamination.contaminated(documents, benchmark).collect()}
+        assert found == {**{k: 1.0 for k, _ in others}, 2: 0.625}
+        assert contamination.drop_contaminated(documents, benchmark).count() == 0
+
+
 def test_quality_on_held_out_texts(spark, none):
     rows = [(k, " ".join(prose(k, 60) + (["spam"] * 2 if k % 3 == 0 else [])), f"h{k % 4}", "p",
              int(k % 3 == 0)) for k in range(240)]
