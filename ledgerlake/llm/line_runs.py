@@ -1,12 +1,13 @@
 """Runs of lines that occur again, found by a suffix array over line ids.
 
 A document is a sequence of line ids, and each line begins a suffix.
-Suffixes are ranked by their first line, and prefix doubling extends the
-order to two lines, four, and so on: the rank of a longer prefix follows
-from the ranks of its two halves.  Suffixes of equal rank share a longest
-common prefix of at least that length, so each rank that occurs twice is an
-interval of the suffix array, and marks a repeated run.  All copies of a run
-but the first are deleted.
+Suffixes are ranked by their first line, then by two lines, and so on: the
+rank of a longer prefix follows from the ranks of the shorter ones at its
+first and second line.  Suffixes of equal rank share a longest common prefix
+of at least that length, so each rank that occurs twice is an interval of the
+suffix array, and marks a repeated run.  All copies of a run but the first
+are deleted if it has ``least_lines`` lines, or fewer with ``least_words``
+words in all.
 
 Deleting needs no deeper order than ``least_lines``: a longer repeated run
 is the union of its windows of that length, and each of those is repeated
@@ -15,12 +16,16 @@ too.  A suffix whose prefix occurs once is settled and takes no further part.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import checkpoint_dir
 
 LEAST_LINES = 3
+#: Words from which a run of fewer lines is deleted too.
+LEAST_WORDS = 50
 
 
 def text_lines(text: Column) -> Column:
@@ -39,10 +44,15 @@ def _rank(suffixes: DataFrame, *keys: str) -> DataFrame:
     ranks = (repeated.repartitionByRange(*keys).sortWithinPartitions(*keys)
              .select(*keys, F.monotonically_increasing_id().alias("new_rank")).checkpoint())
     return suffixes.join(ranks, list(keys)).select(
-        "doc_id", "mark", "place", F.col("new_rank").alias("rank"))
+        "doc_id", "mark", "place", "line_words", "words", F.col("new_rank").alias("rank"))
+
+
+def _runs_of(suffixes: DataFrame, length: int) -> DataFrame:
+    return suffixes.select("doc_id", "mark", "place", "rank", F.lit(length).alias("length"))
 
 
-def repeated_runs(documents: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
+def repeated_runs(documents: DataFrame, least_lines: int = LEAST_LINES,
+                  least_words: int = LEAST_WORDS) -> DataFrame:
     """Later copies of repeated runs: doc_id, mark and ``runs`` of first and last line.
 
     The first copy is that with the smallest doc_id (null last), then the
@@ -51,42 +61,47 @@ def repeated_runs(documents: DataFrame, least_lines: int = LEAST_LINES) -> DataF
     """
     checkpoint_dir(documents.sparkSession)
     line = F.trim(F.regexp_replace("content", r"\s+$", ""))
+    size = F.regexp_count("content", F.lit(r"\S+")).cast("long")
     # Two 64-bit hashes make up a line's id, so different lines do not meet.
     suffixes = documents.select(
         "doc_id", F.xxhash64("text").alias("mark"),
         F.posexplode(text_lines(F.col("text"))).alias("place", "content")).select(
         "doc_id", "mark", "place", F.xxhash64(line).alias("id"),
-        F.xxhash64(F.lit(1), line).alias("other_id")).checkpoint()
+        F.xxhash64(F.lit(1), line).alias("other_id"), size.alias("line_words"),
+        size.alias("words")).checkpoint()
     suffixes = _rank(suffixes, "id", "other_id")
-    length = 1
-    while length < least_lines:
-        step = min(length, least_lines - length)
-        ahead = Window.partitionBy("doc_id", "mark").orderBy("place").rangeBetween(step, step)
-        halves = suffixes.withColumn("next_rank", F.first("rank").over(ahead)).where(
-            "next_rank is not null").checkpoint()
-        suffixes = _rank(halves, "rank", "next_rank")
-        length += step
-    suffixes = suffixes.checkpoint()
+    ahead = Window.partitionBy("doc_id", "mark").orderBy("place").rangeBetween(1, 1)
+    found = []
+    for length in range(1, least_lines):
+        pairs = suffixes.withColumns({"next_rank": F.first("rank").over(ahead),
+                                      "next_words": F.first("words").over(ahead)}).checkpoint()
+        found.append(_runs_of(pairs.where(F.col("words") >= least_words), length))
+        longer = pairs.where("next_rank is not null").withColumn(
+            "words", F.col("line_words") + F.col("next_words"))
+        suffixes = _rank(longer, "rank", "next_rank")
+    found = reduce(DataFrame.unionAll, [*found, _runs_of(suffixes.checkpoint(), least_lines)])
     at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark", "place")
-    first = suffixes.groupBy("rank").agg(F.min(at).alias("first"))
-    later = suffixes.join(first, "rank").where(at != F.col("first")).select(
-        "doc_id", "mark", "place").distinct()
+    first = found.groupBy("length", "rank").agg(F.min(at).alias("first"))
+    later = found.join(first, ["length", "rank"]).where(at != F.col("first")).groupBy(
+        "doc_id", "mark", "place").agg(F.max(F.col("place") + F.col("length") - 1).alias("last"))
     in_text = Window.partitionBy("doc_id", "mark").orderBy("place")
-    apart = F.coalesce(F.col("place") - F.lag("place").over(in_text) > least_lines, F.lit(True))
+    reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("place") > reached + 1, F.lit(True))
     runs = later.withColumn("apart", apart.cast("int")).withColumn(
         "run", F.sum("apart").over(in_text)).groupBy("doc_id", "mark", "run").agg(
-        F.min("place").alias("first"), (F.max("place") + least_lines - 1).alias("last"))
+        F.min("place").alias("first"), F.max("last").alias("last"))
     return runs.groupBy("doc_id", "mark").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def drop_repeated_lines(documents: DataFrame, least_lines: int = LEAST_LINES) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, least_lines: int = LEAST_LINES,
+                        least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents with later copies of repeated runs deleted from their texts.
 
     All columns stay, and ``removed_lines`` is added.  Null texts stay null;
     a text of which all lines go is empty.
     """
-    runs = repeated_runs(documents, least_lines).select(
+    runs = repeated_runs(documents, least_lines, least_words).select(
         F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.col("runs").alias("_runs"))
     same = (documents["doc_id"].eqNullSafe(F.col("_id"))
             & (F.xxhash64(documents["text"]) == F.col("_mark")))

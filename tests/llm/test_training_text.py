@@ -120,6 +120,16 @@ def test_line_runs_keep_the_first_copy(spark, odd, none):
     assert line_runs.drop_repeated_lines(none).count() == 0
 
 
+def test_long_passages_on_few_lines_are_runs(spark):
+    one, half, rest = (" ".join(prose(k, n)) for k, n in ((1, 60), (2, 30), (3, 30)))
+    rows = [(1, f"a\n{one}\nb"), (2, f"c\n{one} \nd\n{half}\n{rest}"), (3, one),
+            (4, f"{half}\n{rest}\n{one}\ne"), (5, f"{half}\nf\n{rest}")]
+    kept = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_runs.drop_repeated_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert kept == {1: (rows[0][1], 0), 2: (f"c\nd\n{half}\n{rest}", 1), 3: ("", 1), 4: ("e", 3),
+                    5: (rows[4][1], 0)}
+
+
 def test_languages_on_held_out_texts(spark, odd, none):
     letters = {"aa": "aeiounrst", "bb": "kzwyxqjvg", "cc": "éèàôlmpdc"}
     rows = [(k, " ".join(prose(k, 60, letters[name])), name, "s", 0, "")
