@@ -16,52 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rules import flag
+from ledgerlake.operators.dedupe import latest_per_key
 
 COIN = "decimal(28,18)"
-INFLOWS = ["DEPOSIT"]
-OUTFLOWS = ["WITHDRAWAL", "TRANSFER"]
+#: Leaves room for the sum of three balances with all their places.
+BALANCE = "decimal(36,18)"
 
 
-def wallets_from_transactions(txns: DataFrame, customers: DataFrame,
-                              cold_wallets: DataFrame | None = None,
-                              daily_limit_usd: float = 50000.0) -> DataFrame:
-    """Wallet positions rebuilt from confirmed custody activity.
+def latest_wallets(wallets: DataFrame) -> DataFrame:
+    """The newest extract of each wallet, with ``total_balance``.
 
-    Available balance = confirmed deposits - confirmed withdrawals and
-    transfers; staked coins are locked.  The USD price of a currency is its
-    latest confirmed amount_usd / amount.  KYC status comes from the owner.
+    Missing balances count as 0.  A missing status or limit stays missing, so
+    such a wallet is not active, or no withdrawal is within its limit.
     """
-    ok = txns.where(F.col("status") == "CONFIRMED")
-    amt = F.col("amount").cast(COIN)
-    t = F.col("transaction_type")
-    pos = ok.groupBy("wallet_id", "customer_id", "blockchain", "currency").agg(
-        F.coalesce(F.sum(F.when(t.isin(*INFLOWS), amt)), F.lit(0).cast(COIN))
-        .alias("_in"),
-        F.coalesce(F.sum(F.when(t.isin(*OUTFLOWS), amt)), F.lit(0).cast(COIN))
-        .alias("_out"),
-        F.coalesce(F.sum(F.when(t == "STAKE", amt)), F.lit(0).cast(COIN)).alias("locked_balance"),
-        F.max("initiated_at").alias("last_transaction_at"))
-    priced = ok.where(F.col("amount_usd").isNotNull() & (F.col("amount") > 0))
-    price = priced.groupBy("currency").agg(F.max_by(
-        (F.col("amount_usd") / F.col("amount")).cast("decimal(28,8)"),
-        F.struct("initiated_at", "transaction_id")).alias("usd_price"))
-    who = customers.select("customer_id", F.col("kyc_verified").alias("kyc_verified"))
-    w = pos.join(price, "currency", "left").join(who, "customer_id", "left")
-    w = w.withColumns({
-        "available_balance": (F.col("_in") - F.col("_out") - F.col("locked_balance")).cast(COIN),
-        "pending_balance": F.lit(0).cast(COIN),
-        "wallet_status": F.lit("ACTIVE"),
-        "wallet_type": F.lit("HOT"),
-        "daily_withdrawal_limit_usd": F.lit(daily_limit_usd).cast("decimal(18,2)"),
-    })
-    if cold_wallets is not None:
-        cold = cold_wallets.select("wallet_id", F.lit(True).alias("_cold"))
-        w = w.join(cold, "wallet_id", "left").withColumn(
-            "wallet_type", F.when(flag(F.col("_cold")), "COLD").otherwise("HOT")).drop("_cold")
-    total = F.col("available_balance") + F.col("pending_balance") + F.col("locked_balance")
-    return w.withColumns({"total_balance": total.cast(COIN),
-                          "balance_usd": (total * F.col("usd_price")).cast("decimal(18,2)")}) \
-            .drop("_in", "_out")
+    parts = ["available_balance", "pending_balance", "locked_balance"]
+    rows = latest_per_key(wallets, "wallet_id").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0)).cast(BALANCE) for c in parts})
+    return rows.withColumn("total_balance", F.col(parts[0]) + F.col(parts[1]) + F.col(parts[2]))
 
 
 def check_withdrawal_limit(requests: DataFrame, wallets: DataFrame,

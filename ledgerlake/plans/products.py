@@ -1,6 +1,6 @@
 """Product-line jobs whose inputs Spark derives from the bronze tables:
-alternative credit from social posts, custody withdrawals from wallet
-activity, cost from the audit trail's cluster sessions, the PII registry
+alternative credit from social posts, custody withdrawals from the wallet
+registry, cost from the audit trail's cluster sessions, the PII registry
 from the table catalogue, and pay-later schedules for card purchases."""
 
 from __future__ import annotations
@@ -32,11 +32,11 @@ def adverse_action_notices(spark: SparkSession, source_dir: str, as_of=None) ->
 
 
 def _wallets(layers: Layers) -> DataFrame:
-    return custody.wallets_from_transactions(layers.bronze.crypto_transactions, layers.customers)
+    return custody.latest_wallets(layers.bronze.crypto_wallets)
 
 
 def wallet_custody_operations(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Pending withdrawals decided in order per wallet against rebuilt balances."""
+    """Pending withdrawals decided in order per wallet against its registered balance."""
     layers = Layers(spark, source_dir, as_of)
     txns = layers.bronze.crypto_transactions
     requests = txns.where((F.col("transaction_type") == "WITHDRAWAL")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import (
     advisory, altcredit, costs, custody, embedded, kyc, payments, registry, social,
 )
+from ledgerlake.plans import products
 
 UTC = _dt.timezone.utc
 
@@ -186,6 +187,40 @@ def test_ordered_withdrawals_refusal_consumes_nothing(spark):
     assert out["R4"][1] == "WALLET_NOT_ACTIVE" and out["R5"][1] == "KYC_NOT_VERIFIED"
 
 
+def test_wallets_follow_the_newest_registry_extract(spark, scratch):
+    # Wallets and requests are made up for the test.
+    t0, t1 = (_dt.datetime(2024, 1, d, tzinfo=UTC) for d in (1, 2))
+    ten, usd = Decimal("10"), Decimal("100")
+    rows = [("W1", "C1", "COLD", "ACTIVE", ten, None, ten, usd, Decimal("50"), True, t0),
+            ("W2", "C1", "HOT", "ACTIVE", ten, ten, ten, usd, usd, True, t0),
+            ("W2", "C1", "HOT", "CLOSED", ten, ten, ten, usd, usd, True, t1),
+            ("W3", "C1", "HOT", None, ten, ten, ten, usd, None, True, t1)]
+    spark.createDataFrame(
+        [r[:4] + ("BITCOIN", "BTC") + r[4:] for r in rows],
+        "wallet_id string, customer_id string, wallet_type string, wallet_status string, "
+        "blockchain string, currency string, available_balance decimal(38,18), "
+        "pending_balance decimal(38,18), locked_balance decimal(38,18), "
+        "balance_usd decimal(18,2), daily_withdrawal_limit_usd decimal(18,2), "
+        "kyc_verified boolean, updated_at timestamp").write.parquet(
+        f"{scratch}/crypto_wallets.parquet")
+    spark.createDataFrame(
+        [(f"T{k}", f"W{k}", "C1", "WITHDRAWAL", "PENDING", Decimal("1"), Decimal("60"), t1)
+         for k in (1, 2, 3)],
+        "transaction_id string, wallet_id string, customer_id string, transaction_type string, "
+        "status string, amount decimal(38,18), amount_usd decimal(18,2), "
+        "initiated_at timestamp").write.parquet(f"{scratch}/crypto_transactions.parquet")
+    decided = {r.wallet_id: r.refusal_reason
+               for r in products.wallet_custody_operations(spark, scratch).collect()}
+    assert decided == {"W1": None, "W2": "WALLET_NOT_ACTIVE", "W3": "WALLET_NOT_ACTIVE"}
+    within = {r.wallet_id: r.within_daily_limit
+              for r in products.withdrawal_limits(spark, scratch).collect()}
+    assert within == {"W1": False, "W2": True, "W3": False}
+    wallets = custody.latest_wallets(spark.read.parquet(f"{scratch}/crypto_wallets.parquet"))
+    owners = spark.createDataFrame([("C1", True)], "customer_id string, is_current boolean")
+    held = custody.customer_crypto_holdings(wallets, owners).first()
+    assert (held.wallets, held.total_usd, held.holdings[0].total_balance) == (1, usd, 20)
+
+
 def test_merchant_settlement_law_and_business_days(spark):
     fri = _dt.datetime(2024, 5, 3, 12, tzinfo=UTC)
     t = spark.createDataFrame([("T1", "M1", fri, 100.0, "Completed", "Purchase"),
