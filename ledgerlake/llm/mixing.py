@@ -22,6 +22,8 @@ MOST_REPEATS = 2.0
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space after it; a text's first word also has that before it.
+SPACED_WORD = rf"(?:^[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 #: Parts of a source that are summed on their own, so that no task lines up a whole source.
 PARTS = 1024
 #: Slots that one row unfolds to.
@@ -168,7 +170,9 @@ class Mix:
         """The mix itself: shard, source, slot, doc_id, first_word and text of each piece.
 
         The pieces of one slot make up one training block.  Each document's
-        text moves once, with all the cuts that slots ask of it.
+        text moves once, with all the cuts that slots ask of it.  Each word
+        keeps the white space that follows it, so a text's pieces in order
+        give that text again.
         """
         slots = self.slots.withColumnsRenamed({"source": "of", "block": "of_block"})
         same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block"))
@@ -177,12 +181,12 @@ class Mix:
         bodies = documents.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_mark"),
                                   "text").dropDuplicates(["_id", "_mark"])
         same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))
-        words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+        words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
         pieces = F.transform("cuts", lambda c: F.struct(
             c["shard"].alias("shard"), c["source"].alias("source"), c["slot"].alias("slot"),
             c["first_word"].alias("first_word"),
             F.array_join(F.slice("all_words", c["first_word"].cast("int") + 1,
-                                 c["words"].cast("int")), " ").alias("text")))
+                                 c["words"].cast("int")), "").alias("text")))
         return (cuts.join(bodies.hint("merge"), same).select("doc_id", "cuts", words.alias("all_words"))
                 .select("doc_id", F.inline(pieces))
                 .select("shard", "source", "slot", "doc_id", "first_word", "text"))

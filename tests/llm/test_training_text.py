@@ -110,6 +110,15 @@ def test_mix_meets_targets(spark, odd, none):
     assert mixing.Mix(none).taken().count() == 0
 
 
+def test_mix_keeps_white_space(spark):
+    texts = {k: f"\n  def f{k}(x):\n\treturn  x\r\n\n" + "é  b\n" * 20 for k in range(5)}
+    documents = spark.createDataFrame([(k, t, None, "s", 0, "") for k, t in texts.items()], SCHEMA)
+    pieces = {(r["doc_id"], r["first_word"]): r["text"]
+              for r in mixing.Mix(documents, block_words=16).texts(documents).collect()}
+    assert {k: "".join(pieces[key] for key in sorted(pieces) if key[0] == k)
+            for k in texts} == texts
+
+
 def test_line_runs_keep_the_first_copy(spark, odd, none):
     shared = "alpha\nbeta\n\ngamma"
     rows = [(2, f"x\n{shared}\ny"), (1, f"{shared}\nz"), (3, "alpha\nbeta\nq"), (4, None)]
