@@ -5,12 +5,14 @@ Each function takes a session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    contamination, exact_copies, language, language_model, line_runs, mixing, secret_scan,
-    similar_texts, site_quality,
+    contamination, exact_copies, fill_in_middle, language, language_model, line_runs, mixing,
+    secret_scan, sequence_packing, similar_texts, site_quality, whitening,
 )
 from ledgerlake.sources.tables import read_table
 
@@ -87,3 +89,32 @@ def without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word runs."""
     return similar_texts.similar_groups(read_table(spark, source_dir, "documents"), 3, 90)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's first 16 independent components of unit variance."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return whitening.whiten(embeddings.where(whitening.is_whole(F.col("embedding"))).select(
+        "vec_id", whitening.to_steps(F.col("embedding")).alias("vector")))
+
+
+def middles_to_fill_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document was rearranged, with digests of the output and of the text read back."""
+    rows = fill_in_middle.fill_in_middle(read_table(spark, source_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str,
+                     tokenizers: str | None = None) -> DataFrame:
+    """Where every document's tokens lie in the training sequences.
+
+    ``tokenizers`` is the folder of tokenizer files, by default that of TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pieces = sequence_packing.pack_documents(read_table(spark, source_dir, "documents"),
+                                             os.path.join(folder, "word_bpe_49k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
