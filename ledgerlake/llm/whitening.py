@@ -23,6 +23,8 @@ from ledgerlake.session import checkpoint_dir
 
 #: Entries beyond this many steps count as this many.
 MOST_STEPS = 1 << 40
+#: Tasks that add up the sums of all others.
+MERGING_TASKS = 16
 
 
 class Whitening(NamedTuple):
@@ -62,20 +64,31 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def _sum(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray],
          kind: str) -> np.ndarray:
-    """Sum over all vectors of the numbers that ``part`` gives for a batch of them."""
+    """Sum over all vectors of the numbers that ``part`` gives for a batch of them.
+
+    Each task passes on one row with its sums; a few tasks add those up, and
+    the driver adds what they give.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if len(batch):
-                found = part(_matrix(batch["vector"], width)).ravel()
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total))), pa.array(total)], names=["place", "value"])
-
-    sums = vectors.select("vector").mapInArrow(add, f"place long, value {kind}").groupBy(
-        "place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")
-    return sums["value"].to_numpy()
+        yield from _total(part(_matrix(batch["vector"], width)) for batch in batches if len(batch))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _total(row.values.to_numpy() for batch in batches for row in batch["sums"])
+
+    schema = f"sums array<{kind}>"
+    merged = vectors.select("vector").mapInArrow(add, schema).repartition(MERGING_TASKS) \
+        .mapInArrow(merge, schema)
+    return np.sum([np.array(row["sums"]) for row in merged.collect()], axis=0)
+
+
+def _total(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """One row with the sum of arrays, or none without arrays."""
+    total = None
+    for found in parts:
+        total = found.ravel() if total is None else total + found.ravel()
+    if total is not None:
+        yield pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays([0, len(total)], pa.array(total))], names=["sums"])
 
 
 def cholesky(scatter: np.ndarray) -> np.ndarray:
