@@ -45,8 +45,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     documents = read_table(spark, source_dir, "documents").select(
         "doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
-    labels = read_table(spark, source_dir, "labels")
-    labelled = documents.join(labels, "doc_id")
+    labelled = site_quality.labelled_sample(documents, read_table(spark, source_dir, "labels"))
     rows = site_quality.label_documents(documents, {
         label: site_quality.learn(labelled, label) for label in ("quality", "toxic")})
     return rows.withColumn("keep", (F.coalesce("quality", F.lit(1.0)) >= 0.5)

@@ -74,6 +74,17 @@ def _features(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield first, end, owner, hashes, _shapes(data, offsets, found.bounds, count)
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+    """Texts of about ``SAMPLE_DOCUMENTS`` labelled documents, or of all if there are fewer.
+
+    The rows are drawn from ``labels``, which has a doc_id, before any text is
+    read, so the documents are scanned once and never shuffled.
+    """
+    checkpoint_dir(documents.sparkSession)
+    drawn = labels.sample(min(1.0, SAMPLE_DOCUMENTS / max(labels.count(), 1)), seed)
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").checkpoint()
+
+
 def learn(labelled: DataFrame, label: str, seed: int = 0) -> TextClassifier | None:
     """Fit a classifier on rows of text and a 0/1 label.
 
