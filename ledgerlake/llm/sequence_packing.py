@@ -12,6 +12,7 @@ two, which trainers batch without padding.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from uuid import uuid4
@@ -19,9 +20,12 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlake.session import checkpoint_dir
 
@@ -30,48 +34,73 @@ WINDOW = 2048
 SHARD_TOKENS = 2_000_000
 #: The two usual constants of BM25: how soon repeats stop counting, and how much length does.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-#: Stands between words when many are encoded at once.
-SEPARATOR = "|"
-SLICE_BYTES = 1 << 23
+#: Text encoded at once, and different words of it.
+SLICE_BYTES, WORDS_AT_ONCE = 1 << 23, 50_000
+#: Words of ASCII and Latin characters that have one lower-case form and no accents apart.
+LATIN = "^[\x21-\x7e\u00a1-\u012f\u0131-\u024f]+$"
 
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
 
 
+def _byte_letters() -> list[str]:
+    """The letter that stands for each byte in vocabularies of bytes."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(byte) if byte in shown else chr(next(others)) for byte in range(256)]
+
+
 class WordEncoder:
-    """Token ids of whole texts by a tokenizer that never joins words across white space.
+    """Token ids of whole texts by a tokenizer file of byte pairs with word ends.
 
-    Different words of a batch are encoded once, many in one call.
+    Such a tokenizer never joins words across white space, so different words
+    of a batch are encoded once.  Latin words go through the same merges in
+    tiktoken, which is several times faster: the end of a piece is a space
+    there, and ``\\n`` stands between words.  Other words, and those that may
+    hold a special token, need the file's own rules and take the slow way.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        [self.separator] = self._ids([SEPARATOR])[0]
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        rules = json.loads(self.tokenizer.to_str())
+        [pattern] = [rule["pattern"]["Regex"] for rule in rules["pre_tokenizer"]["pretokenizers"]
+                     if rule["type"] == "Split"]
+        self.pieces = regex.compile(pattern + r"|\n")
+        end = rules["model"]["end_of_word_suffix"]
+        letters = {letter: byte for byte, letter in enumerate(_byte_letters())}
+        ranks = {}
+        for token, rank in rules["model"]["vocab"].items():
+            inner = token.removesuffix(end)
+            if all(letter in letters for letter in inner):
+                ranks[bytes(letters[x] for x in inner) + b" " * (inner != token)] = rank
+        self.between = ranks[b"\n "]
+        self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks,
+                                        special_tokens={})
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each word, end to end, and the bounds between words."""
-        odd = pc.match_substring(words, SEPARATOR).to_numpy(zero_copy_only=False)
-        plain = words.filter(pa.array(~odd)).to_pylist()
-        step = 5000
-        joined = [f" {SEPARATOR} ".join(plain[i:i + step]) + f" {SEPARATOR}"
-                  for i in range(0, len(plain), step)]
-        ids = np.fromiter((i for part in self._ids(joined) for i in part), np.int32)
-        marks = np.flatnonzero(ids == self.separator)
-        sizes = np.zeros(len(words), dtype=np.int64)
-        sizes[~odd] = np.diff(marks, prepend=-1) - 1
-        alone = self._ids(words.filter(pa.array(odd)).to_pylist())
-        sizes[odd] = [len(x) for x in alone]
-        bounds = np.concatenate(([0], np.cumsum(sizes)))
-        result = np.zeros(bounds[-1], dtype=np.int32)
-        is_odd = np.repeat(odd, sizes)
-        result[~is_odd] = np.delete(ids, marks)
-        result[is_odd] = np.fromiter((i for x in alone for i in x), np.int32)
-        return result, bounds
+        ids, sizes = [], []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            part = words.slice(first, WORDS_AT_ONCE)
+            latin = pc.and_not(pc.match_substring_regex(part, LATIN),
+                               pc.match_substring(part, "<|")).to_numpy(zero_copy_only=False)
+            text = "\n".join([*part.filter(pa.array(latin)).to_pylist(), ""])
+            quick = self.merges.encode_to_numpy(" ".join([*self.pieces.findall(text.lower()), ""]))
+            marks = np.flatnonzero(quick == self.between)
+            slow = [self.tokenizer.encode(word, add_special_tokens=False).ids
+                    for word in part.filter(pa.array(~latin)).to_pylist()]
+            size = np.zeros(len(part), dtype=np.int64)
+            size[latin] = np.diff(marks, prepend=-1) - 1
+            size[~latin] = [len(x) for x in slow]
+            found = np.zeros(size.sum(), dtype=np.int32)
+            is_latin = np.repeat(latin, size)
+            found[is_latin] = np.delete(quick, marks)
+            found[~is_latin] = [i for x in slow for i in x]
+            ids.append(found)
+            sizes.append(size)
+        return (np.concatenate([*ids, np.zeros(0, np.int32)]),
+                np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, end to end, and the bounds between texts; null counts as empty."""
