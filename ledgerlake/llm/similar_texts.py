@@ -2,8 +2,8 @@
 
 Two sets whose Jaccard similarity is high enough differ in at most k
 elements, where k follows from their sizes.  The domain of n-grams is cut
-into groups of three parts, k // 2 + 1 of them, so some group has at most
-one difference and two of its parts have none.  A set's signatures are all
+into groups of three parts.  Of any k // 2 + 1 groups some has at most one
+difference, and two of its parts have none.  A set's signatures are all
 pairs of parts of a group; similar sets share one.  As k depends on size,
 sets are taken by bands of size, and a set that can be similar to smaller
 ones of the band below signs for that band as well.
@@ -29,8 +29,9 @@ from ledgerlake.session import checkpoint_dir
 
 WORDS, PERCENT = 5, 80
 BAND_GROWTH = 1.5
-#: A pair of parts may be empty and is then no signature; sets with such pairs sign again.
-TRIES = 3
+#: A pair of parts may be empty and is then no signature.  One group in so many is spare, and a
+#: set signs again, at most so often in all, while too few of its groups have all three pairs.
+SPARE, TRIES = 16, 3
 #: Sets in a block, and columns of a matrix product.
 BLOCK_SETS, COLUMNS = 256, 4096
 
@@ -52,7 +53,8 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one set of distinct hashes; none where only equal sets are similar."""
     result = [np.zeros(0, dtype=np.uint64)]
     for band, differences in _bands(len(elements), percent):
-        groups = differences // 2 + 1
+        needed = differences // 2 + 1
+        groups = needed + needed // SPARE
         for attempt in range(TRIES if differences else 0):
             salt = mix(np.array([band * TRIES + attempt], dtype=np.uint64) + np.uint64(1))
             hashes = mix(elements ^ salt)
@@ -64,7 +66,7 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
             signed = mix(mix(first + place) + second * np.uint64(3) + salt)
             filled = (first != 0) | (second != 0)
             result.append(signed[filled])
-            if filled.all():
+            if filled.all(axis=1).sum() >= needed:
                 break
     return np.concatenate(result)
 
@@ -83,29 +85,39 @@ def _set_id(elements: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _set_ids(documents: DataFrame, words: int) -> DataFrame:
+    """Each row's doc_id, n_shingles and set_id, null for an empty set."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(x), _set_id(x) if len(x) else None) for x in _sets(batch["text"], words)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()),
+                 pa.array([i for _, i in found], pa.int64())],
+                names=["doc_id", "n_shingles", "set_id"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        name, f"doc_id {kind}, n_shingles long, set_id long")
+
+
 def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each row's doc_id, n_shingles, set_id and signatures; equal sets of a task sign once."""
+    """Signatures of all sets: set_id, signatures; equal sets of a task sign once."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                sizes, ids, signed = [], [], []
-                for elements in _sets(part["text"], words):
+                ids, signed = [], []
+                for elements in _sets(batch["text"].slice(at, 500), words):
                     name = _set_id(elements) if len(elements) else None
-                    fresh = name is not None and name not in done
-                    sizes.append(len(elements))
-                    ids.append(name)
-                    signed.append(signatures(elements, percent).view(np.int64) if fresh else [])
-                    done.add(name)
+                    if name is not None and name not in done:
+                        done.add(name)
+                        ids.append(name)
+                        signed.append(signatures(elements, percent).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.array(signed, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_id", "signatures"])
+                    [pa.array(ids, pa.int64()), pa.array(signed, pa.list_(pa.int64()))],
+                    names=["set_id", "signatures"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, set_id long, signatures array<long>")
+    return documents.select("text").mapInArrow(sign, "set_id long, signatures array<long>")
 
 
 def _shared_signatures(rows: DataFrame) -> DataFrame:
@@ -220,9 +232,9 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     result, also repeated ones.
     """
     checkpoint_dir(documents.sparkSession)
-    rows = _signed(documents, words, percent).checkpoint()
-    members = _shared_signatures(rows).checkpoint()
-    rows = rows.drop("signatures")
+    # Signatures outweigh the texts, so they are only shuffled and never stored as well.
+    members = _shared_signatures(_signed(documents, words, percent)).checkpoint()
+    rows = _set_ids(documents, words).checkpoint()
     elements = _elements(documents, rows, members.select("set_id").distinct(), words).checkpoint()
     parts = _linked_sets(members, elements, percent)
     rows = rows.join(parts, rows["set_id"] == parts["node"], "left").select(
