@@ -1,4 +1,8 @@
-"""Gold marts: customer 360, fraud analytics, summaries and service lookups."""
+"""Gold marts: customer 360, fraud analytics, summaries and service lookups.
+
+Jobs with a ``silver_dir`` read stored silver tables there instead of cleaning
+the raw tables again.
+"""
 
 from __future__ import annotations
 
@@ -56,21 +60,25 @@ CUSTOMER_360_HEADLINE = [
     "engagement_level", "relationship_strength"]
 
 
-def customer_360(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def customer_360(spark: SparkSession, source_dir: str, as_of=None,
+                 silver_dir: str | None = None) -> DataFrame:
     """Every silver customer with all rollups, wealth, obligations, value and scores."""
-    c360 = build_customer_360(Layers(spark, source_dir, as_of))
+    c360 = build_customer_360(Layers(spark, source_dir, as_of, silver_dir))
     rest = [c for c in c360.columns if c not in CUSTOMER_360_HEADLINE]
     return c360.select(*CUSTOMER_360_HEADLINE, *rest)
 
 
-def customer_scores(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def customer_scores(spark: SparkSession, source_dir: str, as_of=None,
+                    silver_dir: str | None = None) -> DataFrame:
     """The six score columns of customer 360."""
-    return customer_360(spark, source_dir, as_of).select("customer_id", *customer.SCORE_COLUMNS)
+    return customer_360(spark, source_dir, as_of, silver_dir).select(
+        "customer_id", *customer.SCORE_COLUMNS)
 
 
-def customer_distribution(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def customer_distribution(spark: SparkSession, source_dir: str, as_of=None,
+                          silver_dir: str | None = None) -> DataFrame:
     """Customer counts per value tier, engagement, relationship and churn band."""
-    return customer.customer_distribution(customer_360(spark, source_dir, as_of))
+    return customer.customer_distribution(customer_360(spark, source_dir, as_of, silver_dir))
 
 
 def customer_base_profile(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -100,26 +108,32 @@ def standardize_contacts(spark: SparkSession, source_dir: str, as_of=None) -> Da
 
 # --------------------------------------------------------------- fraud mart
 
-def fraud_alerts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def fraud_alerts(spark: SparkSession, source_dir: str, as_of=None,
+                 silver_dir: str | None = None) -> DataFrame:
     """One alert per suspicious silver transaction, with reasons and action."""
-    layers = Layers(spark, source_dir, as_of)
+    layers = Layers(spark, source_dir, as_of, silver_dir)
     return fraud.fraud_alerts(layers.transactions, layers.customers, layers.accounts, as_of)
 
 
-def customer_fraud_profiles(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def customer_fraud_profiles(spark: SparkSession, source_dir: str, as_of=None,
+                            silver_dir: str | None = None) -> DataFrame:
     """Per-customer fraud exposure, category, flags and composite."""
-    layers = Layers(spark, source_dir, as_of)
+    layers = Layers(spark, source_dir, as_of, silver_dir)
     return fraud.customer_fraud_profiles(layers.transactions, layers.customers)
 
 
-def fraud_analytics_daily(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def fraud_analytics_daily(spark: SparkSession, source_dir: str, as_of=None,
+                          silver_dir: str | None = None) -> DataFrame:
     """Daily fraud counts, volumes, customers and rates, newest day first."""
-    return fraud.fraud_analytics_daily(Layers(spark, source_dir, as_of).transactions_lean)
+    return fraud.fraud_analytics_daily(
+        Layers(spark, source_dir, as_of, silver_dir).transactions_lean)
 
 
-def merchant_fraud_analysis(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def merchant_fraud_analysis(spark: SparkSession, source_dir: str, as_of=None,
+                            silver_dir: str | None = None) -> DataFrame:
     """Merchants with at least ten transactions rated by fraud rate."""
-    return fraud.merchant_fraud_analysis(Layers(spark, source_dir, as_of).transactions_lean)
+    return fraud.merchant_fraud_analysis(
+        Layers(spark, source_dir, as_of, silver_dir).transactions_lean)
 
 
 def top_high_risk_merchants(spark: SparkSession, source_dir: str, as_of=None,
@@ -129,16 +143,18 @@ def top_high_risk_merchants(spark: SparkSession, source_dir: str, as_of=None,
         merchant_fraud_analysis(spark, source_dir, as_of), k)
 
 
-def score_fraud_rules(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def score_fraud_rules(spark: SparkSession, source_dir: str, as_of=None,
+                      silver_dir: str | None = None) -> DataFrame:
     """The simple service fraud rule applied to every silver transaction."""
-    return fraud.score_fraud_rules(Layers(spark, source_dir, as_of).transactions_lean)
+    return fraud.score_fraud_rules(Layers(spark, source_dir, as_of, silver_dir).transactions_lean)
 
 
 # ---------------------------------------------------------------- summaries
 
-def transactions_summary_daily(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def transactions_summary_daily(spark: SparkSession, source_dir: str, as_of=None,
+                               silver_dir: str | None = None) -> DataFrame:
     """Completed non-fraud activity per customer, account and UTC day."""
-    txns = Layers(spark, source_dir, as_of).transactions_lean
+    txns = Layers(spark, source_dir, as_of, silver_dir).transactions_lean
     completed = cleanse.transactions_completed(txns)
     return summaries.transactions_summary_daily(completed)
 
@@ -151,20 +167,23 @@ def running_balance(spark: SparkSession, source_dir: str, as_of=None,
     return summaries.running_balance(completed, opening)
 
 
-def loans_portfolio_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def loans_portfolio_summary(spark: SparkSession, source_dir: str, as_of=None,
+                            silver_dir: str | None = None) -> DataFrame:
     """Loan book by type and cleaned status."""
-    return summaries.loans_portfolio_summary(Layers(spark, source_dir, as_of).loans)
+    return summaries.loans_portfolio_summary(Layers(spark, source_dir, as_of, silver_dir).loans)
 
 
-def credit_cards_portfolio_summary(spark: SparkSession, source_dir: str,
-                                   as_of=None) -> DataFrame:
+def credit_cards_portfolio_summary(spark: SparkSession, source_dir: str, as_of=None,
+                                   silver_dir: str | None = None) -> DataFrame:
     """Card book by type and status."""
-    return summaries.credit_cards_portfolio_summary(Layers(spark, source_dir, as_of).cards)
+    return summaries.credit_cards_portfolio_summary(
+        Layers(spark, source_dir, as_of, silver_dir).cards)
 
 
-def transaction_type_daily(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def transaction_type_daily(spark: SparkSession, source_dir: str, as_of=None,
+                           silver_dir: str | None = None) -> DataFrame:
     """Daily totals by transaction type over the last 30 days."""
-    txns = Layers(spark, source_dir, as_of).transactions_lean
+    txns = Layers(spark, source_dir, as_of, silver_dir).transactions_lean
     return summaries.transaction_type_daily(txns, as_of)
 
 

@@ -187,7 +187,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     older = [v for v in _versions(spark, target) if v <= batch_id]
     state = spark.read.parquet(f"{target}/v={older[-1]}") if older else None
     new = apply_changes_batch(batch, state, keep_deleted=True)
-    new.write.mode("overwrite").partitionBy("is_deleted").parquet(f"{target}/v={batch_id + 1}")
+    # A dynamic overwrite, which a session may have as its default, leaves no success marker.
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("is_deleted").parquet(f"{target}/v={batch_id + 1}"))
 
 
 def start_customer_upserts(spark: SparkSession, source: str, target: str, checkpoint: str,
