@@ -218,18 +218,73 @@ def log_data_access(events: DataFrame) -> DataFrame:
         pii.alias("gdpr_relevant"), pii.alias("requires_compliance_review"))
 
 
-def log_sensitive_access(events: DataFrame) -> DataFrame:
-    """Column-level reads of sensitive data: lawful basis LEGITIMATE_INTEREST,
-    the data subject not notified.  ``events``: access_id, access_timestamp,
-    user_email, user_role, table_name, column_name, pii_type, customer_ids,
-    record_count, access_reason."""
+#: Columns that hold personal data, and its kind.
+SENSITIVE_COLUMNS = {
+    "ssn_last_4": "SSN", "email": "EMAIL", "phone": "PHONE", "address": "ADDRESS",
+    "first_name": "NAME", "last_name": "NAME", "full_name": "NAME", "date_of_birth": "DOB",
+    "account_number": "ACCOUNT_NUMBER", "card_number": "CREDIT_CARD",
+}
+
+
+def log_sensitive_access(audit: DataFrame) -> DataFrame:
+    """One row for each audit event and sensitive column that it read, with its lawful basis."""
+    kinds = F.create_map(*[F.lit(x) for pair in SENSITIVE_COLUMNS.items() for x in pair])
+    listed = F.array_distinct(F.transform("column_names", F.lower))
+    sensitive = F.filter(listed, lambda c: F.coalesce(c.isin(*SENSITIVE_COLUMNS), F.lit(False)))
+    events = unique_audit(audit.where("pii_accessed")).select("*", F.explode(sensitive).alias(
+        "column_name"))
     return events.select(
-        "access_id", "access_timestamp", "user_email", "user_role", "table_name",
-        "column_name", "pii_type", "customer_ids", "record_count", "access_reason",
+        "audit_id", F.col("event_timestamp").alias("access_timestamp"), "user_email", "user_role",
+        "table_name", "column_name",
+        F.element_at(kinds, F.col("column_name")).alias("pii_type"),
+        F.col("rows_returned").cast("long").alias("record_count"),
         F.lit("LEGITIMATE_INTEREST").alias("gdpr_lawful_basis"),
         F.lit(False).alias("data_subject_notified"))
 
 
+def log_modifications(changes: DataFrame) -> DataFrame:
+    """One row for each value that the change feed of the customer master changed.
+
+    Inserts and deletes give one row for the whole customer, with column
+    ``*``.  An update compares its images column by column, null equal to
+    null alone; a missing image counts as all null.
+    """
+    skipped = {"customer_id", "updated_at", "_change_type", "_commit_version",
+               "_commit_timestamp"}
+    columns = [c for c in changes.columns if c not in skipped]
+
+    def text(c: str):
+        if changes.schema[c].dataType.typeName() == "timestamp":
+            return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.col(c).cast("string")
+
+    image = F.struct(F.col("_commit_timestamp").alias("at"), F.struct(*columns).alias("exact"),
+                     F.struct(*[text(c).alias(c) for c in columns]).alias("text"))
+
+    def of(kind: str):
+        return F.first(F.when(F.col("_change_type") == kind, image), ignorenulls=True)
+
+    commits = changes.groupBy("customer_id", F.col("_commit_version").alias("commit_version")).agg(
+        of("insert").alias("insert"), of("delete").alias("delete"),
+        of("update_preimage").alias("old"), of("update_postimage").alias("new"))
+
+    def entry(kind: str, column: str, old, new, at):
+        return F.struct(F.lit(kind).alias("operation_type"), F.lit(column).alias("column_name"),
+                        old.cast("string").alias("old_value"), new.cast("string").alias("new_value"),
+                        at.alias("modification_timestamp"))
+
+    nothing = F.lit(None)
+    at = F.coalesce("new.at", "old.at")
+    entries = [F.when(F.col(kind).isNotNull(), entry(kind.upper(), "*", nothing, nothing,
+                                                     F.col(f"{kind}.at")))
+               for kind in ("insert", "delete")]
+    entries += [F.when(~F.col(f"old.exact.{c}").eqNullSafe(F.col(f"new.exact.{c}")),
+                       entry("UPDATE", c, F.col(f"old.text.{c}"), F.col(f"new.text.{c}"), at))
+                for c in columns]
+    return commits.select("customer_id", "commit_version", F.inline(F.array_compact(
+        F.array(*entries))))
+
+
 def log_authentication(events: DataFrame) -> DataFrame:
     """Login events: a failure is suspicious with risk 75, a success has risk 10."""
     ok = flag(F.col("success"))

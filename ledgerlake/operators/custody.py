@@ -120,7 +120,13 @@ def customer_crypto_holdings(wallets: DataFrame, dim_customer: DataFrame) -> Dat
 
 
 def cold_storage_summary(wallets: DataFrame) -> DataFrame:
+    """Active cold wallets by chain and currency, from the latest row of each wallet."""
     cold = wallets.where((F.col("wallet_status") == "ACTIVE") & (F.col("wallet_type") == "COLD"))
+    usd = F.sum("balance_usd").cast("decimal(28,2)")
+    priced = F.count("balance_usd").cast("decimal(9,0)")
     return cold.groupBy("blockchain", "currency").agg(
-        F.count(F.lit(1)).alias("wallets"), F.sum("total_balance").alias("total_coins"),
-        F.sum("balance_usd").alias("total_usd"), F.avg("balance_usd").alias("avg_usd"))
+        F.count(F.lit(1)).alias("wallet_count"),
+        F.sum("total_balance").cast("decimal(38,18)").alias("total_balance"),
+        usd.alias("total_balance_usd"),
+        F.when(priced > 0, F.round(usd / priced, 6)).cast("decimal(22,6)")
+        .alias("avg_balance_usd"))

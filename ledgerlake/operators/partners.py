@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.rules import ts_lit
+from ledgerlake.operators.dedupe import one_per_id
+from ledgerlake.operators.ranks import exact_percentile
 
 
 def partner_dashboard(partners: DataFrame, accounts: DataFrame, cards: DataFrame,
@@ -31,13 +33,42 @@ def partner_dashboard(partners: DataFrame, accounts: DataFrame, cards: DataFrame
 
 
 def api_performance_metrics(log: DataFrame) -> DataFrame:
+    """Calls, outcomes and response times of each partner and UTC day.
+
+    The 95th percentile is exact and found by rank, so a partner with most of
+    the calls is spread over many tasks.
+    """
     ms = F.col("response_time_ms")
-    return log.groupBy("partner_id", F.to_date("request_timestamp").alias("request_date")).agg(
+    calls = one_per_id(log, "log_id").select(
+        "partner_id", F.to_date("request_timestamp").alias("request_day"), "success",
+        "response_time_ms")
+    totals = calls.groupBy("partner_id", "request_day").agg(
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(F.col("success")).alias("successful_requests"),
-        F.count_if(F.col("success") == F.lit(False)).alias("failed_requests"),
-        F.avg(ms).alias("avg_response_ms"), F.max(ms).alias("max_response_ms"),
-        F.percentile(ms, 0.95).alias("p95_response_ms"))
+        F.count_if(~F.col("success")).alias("failed_requests"),
+        F.avg(ms).alias("avg_response_time_ms"), F.max(ms).alias("max_response_time_ms"))
+    slow = exact_percentile(calls, ["partner_id", "request_day"], "response_time_ms", 0.95,
+                            "p95_response_time_ms")
+    return totals.join(slow, ["partner_id", "request_day"], "left")
+
+
+def api_rate_limit_breaches(log: DataFrame, calls_per_minute: int = 100,
+                            calls_per_day: int = 10_000) -> DataFrame:
+    """Clock minutes and UTC days in which a partner made more calls than allowed."""
+    minutes = one_per_id(log, "log_id").groupBy(
+        "partner_id", F.date_trunc("minute", "request_timestamp").alias("period_start")).agg(
+            F.count(F.lit(1)).alias("request_count"),
+            F.count_if(F.col("status_code") == 429).alias("refused_requests"))
+    days = minutes.groupBy("partner_id", F.date_trunc("day", "period_start").alias(
+        "period_start")).agg(F.sum("request_count").alias("request_count"),
+                             F.sum("refused_requests").alias("refused_requests"))
+
+    def above(counts: DataFrame, period: str, limit: int) -> DataFrame:
+        return counts.where(F.col("request_count") > limit).select(
+            "partner_id", F.lit(period).alias("period"), "period_start", "request_count",
+            (F.col("request_count") - limit).alias("excess_requests"), "refused_requests")
+
+    return above(minutes, "MINUTE", calls_per_minute).unionAll(above(days, "DAY", calls_per_day))
 
 
 def top_partners_by_volume(partners: DataFrame, txns: DataFrame, as_of=None,

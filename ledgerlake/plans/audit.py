@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import audit
+from ledgerlake.session import scratch_path
+from ledgerlake.sources.stored import StoredTables
 from ledgerlake.sources.tables import BankTables
 
 
@@ -64,3 +69,34 @@ def apply_retention(spark: SparkSession, source_dir: str, as_of=None) -> DataFra
 def gdpr_audit_trail(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """The latest 50 erasure, access and rectification audit events."""
     return audit.gdpr_audit_trail(BankTables(spark, source_dir).audit_log)
+
+
+def sensitive_access_log(spark: SparkSession, source_dir: str, as_of=None,
+                         folder: str | None = None) -> DataFrame:
+    """Log who read which sensitive column; returns the whole log.
+
+    The log is the table sensitive_access in ``folder``, by default a new one
+    under the shared checkpoint folder.  Rows already there are skipped.
+    """
+    rows = audit.log_sensitive_access(BankTables(spark, source_dir).audit_log)
+    return _logged(spark, "sensitive_access", rows, ["audit_id", "column_name"],
+                   "access_timestamp", folder)
+
+
+def data_modification_log(spark: SparkSession, source_dir: str, as_of=None,
+                          folder: str | None = None) -> DataFrame:
+    """Log which column of which customer changed, from what to what; returns the whole log.
+
+    It is stored as the sensitive access log is, as data_modifications.
+    """
+    rows = audit.log_modifications(BankTables(spark, source_dir).customer_cdc)
+    return _logged(spark, "data_modifications", rows,
+                   ["customer_id", "commit_version", "operation_type", "column_name"],
+                   "modification_timestamp", folder)
+
+
+def _logged(spark: SparkSession, name: str, rows: DataFrame, key: list[str], time: str,
+            folder: str | None) -> DataFrame:
+    stored = StoredTables(spark, folder or scratch_path(spark, f"logs-{uuid4().hex}"))
+    added = stored.add_missing(name, rows.withColumn("log_day", F.to_date(time)), key, "log_day")
+    return (stored.read(name) if stored.has(name) else added).drop("log_day")

@@ -235,3 +235,16 @@ def classify_intents(spark: SparkSession, source_dir: str, as_of=None) -> DataFr
     """Banking intent of every user message, by keyword."""
     conv = Layers(spark, source_dir, as_of).bronze.conversations
     return service.classify_intents(conv.where(F.col("role") == "user"))
+
+
+def customer_holdings_by_email(spark: SparkSession, source_dir: str, as_of=None,
+                               emails: DataFrame | None = None) -> DataFrame:
+    """Products of the customer behind each email address.
+
+    ``emails`` has the column customer_email; by default it holds the
+    addresses of all privacy requests.
+    """
+    layers = Layers(spark, source_dir, as_of)
+    wanted = emails if emails is not None else layers.bronze.privacy_requests
+    return service.holdings_by_email(wanted, layers.customers, service.customer_holdings(
+        layers.accounts, layers.cards, layers.loans))

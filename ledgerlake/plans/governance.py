@@ -108,8 +108,13 @@ def customers_fully_protected(spark: SparkSession, source_dir: str, as_of=None,
     return governance.customers_fully_protected(dim_c, dim_a, who)
 
 
-def resolve_principals(spark: SparkSession, source_dir: str, as_of=None,
-                       mappings: DataFrame | None = None) -> DataFrame:
-    """One role per staff user (roles seen in the audit trail), with branch mappings."""
-    audit = Layers(spark, source_dir, as_of).bronze.audit_log
-    return governance.resolve_principals(governance.memberships_from_audit(audit), mappings)
+def resolve_principals(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Role, active branch and region, and assigned customers of each staff user."""
+    return governance.staff_principals(Layers(spark, source_dir, as_of).bronze.staff_directory)
+
+
+def staff_access_review(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Role, branch and region of each staff user, and how much the row filters show them."""
+    layers = Layers(spark, source_dir, as_of)
+    return governance.staff_access_review(
+        governance.staff_principals(layers.bronze.staff_directory), *_dims(layers))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.rules import ts_lit
 from ledgerlake.operators import quality
 from ledgerlake.operators.fraud import fraud_alerts
 from ledgerlake.plans.common import Layers
+from ledgerlake.session import scratch_path
 from ledgerlake.sources import loaders
 from ledgerlake.sources.schemas import PRIMARY_KEYS
+from ledgerlake.sources.stored import StoredTables
 from ledgerlake.sources.tables import BankTables, table_path
 
 CORE_TABLES = ["customers", "accounts", "bank_transactions", "loans", "credit_cards"]
@@ -97,3 +102,27 @@ def compact_transactions_table(spark: SparkSession, source_dir: str, as_of=None)
     silver = layers.transactions_lean.select(*cols)
     return (silver.repartitionByRange(F.col("customer_id"), F.col("transaction_date"))
                   .sortWithinPartitions("customer_id", "transaction_date"))
+
+
+#: Monthly runs of the quality checks over 2024.
+QUALITY_RUNS = [f"2024-{month:02}-01" for month in range(2, 13)] + ["2025-01-01"]
+
+
+def quality_history(spark: SparkSession, source_dir: str, as_of=None,
+                    run_times: list[str] | None = None, folder: str | None = None) -> DataFrame:
+    """Quality checks of several runs, and whether each status changed since the run before.
+
+    A run sees the rows that were updated before it.  Runs are kept in the
+    table quality_runs of ``folder`` (by default a new one under the shared
+    checkpoint folder), each once, however often it is made.
+    """
+    stored = StoredTables(spark, folder or scratch_path(spark, f"quality-{uuid4().hex}"))
+    tables, reports = BankTables(spark, source_dir), []
+    for time in run_times or QUALITY_RUNS:
+        seen = {name: (tables.table(name).where((F.col("updated_at") < ts_lit(time))
+                                                | F.col("updated_at").isNull()), PRIMARY_KEYS[name])
+                for name in CORE_TABLES}
+        reports.append(quality.quality_report(seen, time).withColumn(
+            "run", F.date_format("run_at", "yyyy-MM-dd'T'HH-mm-ss'Z'")))
+    stored.add_run("quality_runs", loaders.union_all(reports))
+    return quality.status_changes(stored.read_history("quality_runs"))

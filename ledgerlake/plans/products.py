@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import altcredit, costs, custody, embedded, registry, social
+from ledgerlake.operators import (
+    altcredit, costs, custody, embedded, partners, portfolios, registry, social,
+)
 from ledgerlake.plans.common import Layers
 from ledgerlake.plans.monitoring import MONITORED_TABLES
 
@@ -152,3 +154,36 @@ def revenue_based_repayment(spark: SparkSession, source_dir: str, as_of=None,
         "merchant_id", F.col("sale_date").alias("sales_day"), F.col("sales").alias("daily_sales"),
         "repayment", F.col("cumulative_repaid").alias("total_repaid"),
         F.col("remaining_owed").alias("remaining_balance"))
+
+
+def cold_storage_summary(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Active cold wallets by blockchain and currency."""
+    return custody.cold_storage_summary(_wallets(Layers(spark, source_dir, as_of)))
+
+
+def api_performance_metrics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Partner API calls by partner and day, with exact response percentiles."""
+    return partners.api_performance_metrics(Layers(spark, source_dir, as_of).bronze.api_usage_log)
+
+
+def api_rate_limit_breaches(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Minutes and days in which a partner called more often than allowed."""
+    return partners.api_rate_limit_breaches(Layers(spark, source_dir, as_of).bronze.api_usage_log)
+
+
+def rebalance_trades(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Orders that restore the targets of portfolios that drifted from them."""
+    return portfolios.rebalance_trades(
+        Layers(spark, source_dir, as_of).bronze.investment_portfolios)
+
+
+def tax_loss_harvest(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Holdings worth selling to realise a tax loss."""
+    return portfolios.tax_loss_harvest(
+        Layers(spark, source_dir, as_of).bronze.investment_portfolios, as_of)
+
+
+def investment_goals(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Whether each portfolio reaches its savings goal in time."""
+    return portfolios.investment_goals(
+        Layers(spark, source_dir, as_of).bronze.investment_portfolios, as_of)

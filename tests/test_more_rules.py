@@ -82,12 +82,13 @@ def test_partner_reports(spark):
     share = partners.partner_revenue_share(tx, p).first()
     assert float(share.total_fees) == pytest.approx(0.029 * 30 + 0.60)
     assert float(share.partner_share) == pytest.approx(float(share.total_fees) * 0.2)
-    log = spark.createDataFrame([("P1", T0, 100, True), ("P1", T0, 300, False)],
-                                "partner_id string, request_timestamp timestamp, "
+    log = spark.createDataFrame([(1, "P1", T0, 100, True), (2, "P1", T0, 300, False),
+                                 (2, "P1", T0, 300, False)],
+                                "log_id long, partner_id string, request_timestamp timestamp, "
                                 "response_time_ms int, success boolean")
     m = partners.api_performance_metrics(log).first()
     assert (m.total_requests, m.failed_requests) == (2, 1)
-    assert m.p95_response_ms == pytest.approx(290.0)
+    assert m.p95_response_time_ms == pytest.approx(290.0)
 
 
 def test_cost_summary_and_long_runs(spark):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from ledgerlake.plans import (
-    audit, gold, governance, monitoring, payments, privacy, silver, star,
+    audit, gold, governance, monitoring, payments, privacy, products, silver, star,
 )
 from ledgerlake.plans.oracle import load_oracles
 from tests.compare import assert_same_rows
@@ -93,11 +93,20 @@ QUERIES = {
     "business_kpis": monitoring.business_kpis,
     "silver_loans": silver.silver_loans,
     "silver_credit_cards": silver.silver_credit_cards,
+    "cold_storage_summary": products.cold_storage_summary,
+    "api_performance_metrics": products.api_performance_metrics,
+    "api_rate_limit_breaches": products.api_rate_limit_breaches,
+    "rebalance_trades": products.rebalance_trades,
+    "tax_loss_harvest": products.tax_loss_harvest,
+    "investment_goals": products.investment_goals,
+    "sensitive_access_log": audit.sensitive_access_log,
+    "data_modification_log": audit.data_modification_log,
 }
 
 TABLES = ["customers", "accounts", "bank_transactions", "loans", "credit_cards", "customer_cdc",
           "audit_log", "auth_log", "privacy_requests", "instant_payments", "crypto_transactions",
-          "social_posts", "conversations"]
+          "social_posts", "conversations", "crypto_wallets", "api_usage_log",
+          "investment_portfolios"]
 
 
 @pytest.fixture(scope="module")
