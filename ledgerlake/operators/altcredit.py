@@ -109,18 +109,33 @@ def alt_credit_components(rollup: DataFrame) -> DataFrame:
     network = first_match((ratio > 2, 80), (ratio > 1, 60), (ratio > 0.5, 40), otherwise=20)
     sentiment = F.greatest(F.lit(0.0), F.least(F.lit(100.0),
                                                F.lit(50.0) * (F.col("avg_sentiment") + 1)))
+
+    def known(component, *columns):
+        """The component, or null when none of its columns has a value."""
+        return F.when(F.coalesce(*[F.col(c).cast("string") for c in columns]).isNotNull(),
+                      component.cast("double"))
+
     return rollup.select("customer_id", social.cast("double").alias("social"),
-                         employment.cast("double").alias("employment"),
-                         education.cast("double").alias("education"),
+                         known(employment, "job_title", "employment_duration_months", "industry")
+                         .alias("employment"),
+                         known(education, "education_level").alias("education"),
                          footprint.cast("double").alias("footprint"),
-                         network.cast("double").alias("network"), sentiment.alias("sentiment"),
+                         known(network, "follower_count", "following_count").alias("network"),
+                         sentiment.alias("sentiment"),
                          "distress_signals", "gambling_mentions")
 
 
 def alt_credit_score(components: DataFrame) -> DataFrame:
+    """Score and tier from the weighted components.
+
+    Components without data are left out and the others weigh more, so
+    missing data counts neither for nor against a customer.
+    """
     dec = "decimal(20,10)"
-    w = sum((F.col(c).cast(dec) * F.lit(str(wt)).cast(dec) for c, wt in zip(COMPONENTS, WEIGHTS)),
-            F.lit(0).cast(dec))
+    zero = F.lit(0).cast(dec)
+    parts = [(F.col(c).cast(dec), F.lit(str(wt)).cast(dec)) for c, wt in zip(COMPONENTS, WEIGHTS)]
+    total = sum((F.when(c.isNotNull(), wt).otherwise(zero) for c, wt in parts), zero)
+    w = (sum((F.coalesce(c * wt, zero) for c, wt in parts), zero) / total).cast(dec)
     raw = F.floor(F.lit(300).cast(dec) + w / F.lit(100) * F.lit(550)).cast("int")
     score = (raw - F.when(flag(F.col("distress_signals")), 50).otherwise(0)
              - F.when(F.col("gambling_mentions") > 5, 30).otherwise(0))
@@ -139,7 +154,8 @@ def explain_credit_score(scored: DataFrame, k: int = 5) -> DataFrame:
                   1, k)
     neg = F.slice(F.transform(F.filter(comps, lambda x: x["value"] < 50), lambda x: x["name"]),
                   1, k)
-    lowest = F.array_min(F.transform(comps, lambda x: F.struct(x["value"].alias("v"),
+    present = F.filter(comps, lambda x: x["value"].isNotNull())
+    lowest = F.array_min(F.transform(present, lambda x: F.struct(x["value"].alias("v"),
                                                                 x["i"].alias("i"),
                                                                 x["name"].alias("n"))))
     return scored.withColumns({"positive_factors": pos, "negative_factors": neg,

@@ -92,16 +92,15 @@ def load_audit_log(spark: SparkSession, source_dir: str, as_of=None) -> DataFram
 
 
 def compact_transactions_table(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """The silver transaction rows laid out range-clustered on customer and date.
+    """The silver transaction rows clustered on customer and on date.
 
-    The returned plan is what :func:`ledgerlake.sources.loaders.write_clustered`
+    The returned plan is what :func:`ledgerlake.sources.loaders.write_for_lookups`
     writes; its rows equal the silver table's.
     """
     layers = Layers(spark, source_dir, as_of)
     cols = layers.bronze.bank_transactions.columns
     silver = layers.transactions_lean.select(*cols)
-    return (silver.repartitionByRange(F.col("customer_id"), F.col("transaction_date"))
-                  .sortWithinPartitions("customer_id", "transaction_date"))
+    return loaders.cluster_rows(silver, ["customer_id", "transaction_date"])
 
 
 #: Monthly runs of the quality checks over 2024.

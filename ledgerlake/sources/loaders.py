@@ -8,7 +8,6 @@ domain rule are split off to a quarantine with the rule that failed.
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,7 @@ from ledgerlake.sources.schemas import struct_type
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns in order, casting leniently."""
+    """Select the declared columns in order, casting leniently; a ``load_id`` stays."""
     have = set(df.columns)
     cols = []
     for field in schema.fields:
@@ -31,7 +30,20 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
                          else src.try_cast(field.dataType)).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *[c for c in ("load_id",) if c in have])
+
+
+def read_load(spark: SparkSession, source: str) -> DataFrame:
+    """Raw files with the id of the file that each row came from.
+
+    The id changes with the file's time, so a folder that is emptied and
+    filled again under the same names gives new ids.
+    """
+    ensure_utc(spark)
+    file = F.concat_ws(" ", F.col("_metadata.file_path"),
+                       F.col("_metadata.file_modification_time").cast("string"))
+    rows = spark.read.parquet(source)
+    return rows.select(*rows.columns, F.left(F.sha2(file, 256), F.lit(16)).alias("load_id"))
 
 
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -72,13 +84,12 @@ def load_bronze_transactions(spark: SparkSession, source: str, target: str,
                              quarantine: str) -> DataFrame:
     """Load raw transaction files into a bronze table partitioned by day.
 
-    Rows are kept by day and load, so loading the same source again replaces
-    what it gave before, and another source adds its rows to days that are
+    Rows are kept by day and raw file, so loading the same files again replaces
+    what they gave before, and other files add their rows to days that are
     already there.
     """
-    ensure_utc(spark)
-    return write_load(*bronze_transactions(spark.read.parquet(source)), source, target,
-                      quarantine, "transaction_day")
+    return write_load(*bronze_transactions(read_load(spark, source)), target, quarantine,
+                      "transaction_day")
 
 
 # --------------------------------------------------------- instant payments
@@ -102,10 +113,9 @@ def bronze_instant_payments(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def load_instant_payments(spark: SparkSession, source: str, target: str,
                           quarantine: str) -> DataFrame:
-    """Load raw payment messages into a bronze table by day and load, as transactions are."""
-    ensure_utc(spark)
-    return write_load(*bronze_instant_payments(spark.read.parquet(source)), source, target,
-                      quarantine, "payment_date")
+    """Load raw payment messages into a bronze table by day and file, as transactions are."""
+    return write_load(*bronze_instant_payments(read_load(spark, source)), target, quarantine,
+                      "payment_date")
 
 
 # ---------------------------------------------------------------- audit log
@@ -163,20 +173,59 @@ def write_partitions(df: DataFrame, target: str, by: list[str]) -> None:
        .partitionBy(*by).parquet(target))
 
 
-def write_load(accepted: DataFrame, rejected: DataFrame, source: str, target: str,
-               quarantine: str, day: str) -> DataFrame:
-    """Store a load's rows under its own partitions; returns the whole table without load ids."""
-    load = F.lit(hashlib.sha256(source.encode()).hexdigest()[:16])
-    write_partitions(accepted.withColumn("load_id", load), target, [day, "load_id"])
-    write_partitions(rejected.withColumn("load_id", load), quarantine, ["load_id"])
+def write_load(accepted: DataFrame, rejected: DataFrame, target: str, quarantine: str,
+               day: str) -> DataFrame:
+    """Store rows under the ids of their files; returns the whole table without these ids."""
+    write_partitions(accepted, target, [day, "load_id"])
+    write_partitions(rejected, quarantine, ["load_id"])
     return accepted.sparkSession.read.parquet(target).drop("load_id")
 
 
+#: Ranges that each clustering key is cut into, as a power of two, and rows sampled to find them.
+KEY_BITS, SAMPLE_ROWS = 6, 20_000
+
+
+def curve_place(df: DataFrame, by: list[str]) -> F.Column:
+    """Place of each row on a curve that keeps rows near in every one of several keys.
+
+    Each key is cut into ranges of about equal numbers of rows, found in a
+    sample, and the bits of the range numbers are interleaved (a Z-order).
+    Null comes first.
+    """
+    share = min(1.0, SAMPLE_ROWS / max(df.count(), 1))
+    sample = df.select(*by).sample(share, 7).collect()
+    place = F.lit(0)
+    for n, key in enumerate(by):
+        values = sorted(row[key] for row in sample if row[key] is not None)
+        cuts = sorted({values[len(values) * i >> KEY_BITS] for i in range(1, 1 << KEY_BITS)}) \
+            if values else []
+        kind = df.schema[key].dataType
+        number = F.size(F.filter(F.array(*[F.lit(c).cast(kind) for c in cuts]),
+                                 lambda cut: cut <= F.col(key))) if cuts else F.lit(0)
+        for bit in range(KEY_BITS):
+            place = place + F.shiftleft(F.shiftright(number, bit).bitwiseAND(1),
+                                        bit * len(by) + n)
+    return place
+
+
+def cluster_rows(df: DataFrame, by: list[str], files: int | None = None) -> DataFrame:
+    """Deal rows to files so that a filter on any of the keys needs few of them."""
+    # Without a number of files, adaptive execution sizes them by the data.
+    return (df.withColumn("_place", curve_place(df, by))
+              .repartitionByRange(*([files] if files else []), "_place", *by)
+              .sortWithinPartitions("_place", *by).drop("_place"))
+
+
+def write_for_lookups(df: DataFrame, target: str, by: list[str],
+                      files: int | None = None) -> None:
+    """Rewrite rows into files that serve lookups by any one of several keys."""
+    cluster_rows(df, by, files).write.mode("overwrite").parquet(target)
+
+
 def write_clustered(df: DataFrame, target: str, by: list[str],
                     files: int | None = None) -> None:
-    """Rewrite rows into range-clustered files so a key lookup reads few files."""
+    """Rewrite rows into range-clustered files so a lookup by the first key reads few files."""
     by_range = [F.col(c) for c in by]
-    # Without a number of files, adaptive execution sizes them by the data.
     (df.repartitionByRange(*([files] if files else []), *by_range)
        .sortWithinPartitions(*by)
        .write.mode("overwrite").parquet(target))

@@ -105,13 +105,13 @@ def read_change_stream(spark: SparkSession, path: str, from_version: int = 0,
 
 def start_stream(df: DataFrame, target: str, checkpoint: str, trigger_seconds: int | None = None,
                  available_now: bool = False, partition_by: list[str] | None = None,
-                 query_name: str | None = None):
-    """Checkpointed append of ``df`` to Parquet files at ``target``.
+                 query_name: str | None = None, file_format: str = "parquet"):
+    """Checkpointed append of ``df`` to files at ``target``.
 
     The file sink records committed batches in its own log next to the
     checkpoint, so a restart neither loses nor repeats rows.
     """
-    writer = (df.writeStream.format("parquet").outputMode("append")
+    writer = (df.writeStream.format(file_format).outputMode("append")
                 .option("checkpointLocation", checkpoint).option("path", target))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

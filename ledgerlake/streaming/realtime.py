@@ -13,15 +13,15 @@ are not allowed on streams, so the count is kept in per-customer state
 * an event-time timeout flushes customers that receive no new events;
 * events behind the watermark are dropped by Spark before the state step.
 
-Scored rows go to a realtime table and High/Critical rows also to an
-alerts table, both written by ``foreachBatch`` into a folder per batch id,
-so replaying a batch after a failure overwrites instead of duplicating.
+Scored rows go to a realtime table.  A second stream follows that table with
+a shorter trigger and passes on High and Critical rows.  Spark's file sink logs
+the files of each committed batch and its file source reads that log, so
+neither stream loses or repeats rows when it is restarted.
 """
 
 from __future__ import annotations
 
 import base64
-import os
 import pickle
 
 import numpy as np
@@ -30,7 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerlake.streaming.scoring import VELOCITY_SECONDS, score_events
+from ledgerlake.sources.tables import make_folder
+from ledgerlake.streaming.cdc import read_stream, start_stream
+from ledgerlake.streaming.scoring import VELOCITY_SECONDS, alert_messages, score_events
 
 EVENT_COLUMNS = ["transaction_id", "customer_id", "account_id", "transaction_date", "amount",
                  "merchant_category", "status", "is_international"]
@@ -107,41 +109,34 @@ def velocity_stream(events: DataFrame) -> DataFrame:
 
 
 def scored_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
-    from ledgerlake.streaming.cdc import read_stream
     return score_events(velocity_stream(read_stream(spark, source, "bank_transactions",
                                                     max_files)))
 
 
-def write_batch(batch: DataFrame, batch_id: int, realtime_path: str, alerts_path: str,
-                messages_path: str | None = None) -> None:
-    """Write one micro-batch to every sink; a replayed batch overwrites itself."""
-    from ledgerlake.streaming.scoring import alert_messages
-    batch = batch.persist()
-    try:
-        batch.write.mode("overwrite").parquet(os.path.join(realtime_path, f"batch_id={batch_id}"))
-        (batch.where(F.col("fraud_risk_category").isin("High", "Critical"))
-              .write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}")))
-        if messages_path:
-            alert_messages(batch).write.mode("overwrite").json(
-                os.path.join(messages_path, f"batch_id={batch_id}"))
-    finally:
-        batch.unpersist()
-
-
-def start_scoring(spark: SparkSession, source: str, realtime_path: str, alerts_path: str,
-                  checkpoint: str, max_files: int | None = None, available_now: bool = False,
-                  trigger_seconds: int = 5, messages_path: str | None = None):
-    """Start the scoring stream; returns the StreamingQuery.
-
-    One query feeds every sink from the same micro-batch, so the source is
-    read once; High and Critical rows also go to the alerts table and, as
-    JSON messages, to ``messages_path``.
+def start_scoring(spark: SparkSession, source: str, realtime_path: str, checkpoint: str,
+                  max_files: int | None = None, available_now: bool = False,
+                  trigger_seconds: int = 5):
+    """Start the stream that scores transactions; returns the StreamingQuery."""
+    return start_stream(scored_stream(spark, source, max_files), realtime_path, checkpoint,
+                        trigger_seconds, available_now)
+
+
+def start_alerts(spark: SparkSession, realtime_path: str, alerts_path: str, checkpoint: str,
+                 messages_path: str | None = None, available_now: bool = False,
+                 trigger_seconds: int = 1) -> list:
+    """Start the streams that follow the scored rows; returns their StreamingQueries.
+
+    High and Critical rows go to ``alerts_path`` and, as JSON messages, to
+    ``messages_path``.  It may start before anything is scored.
     """
-    scored = scored_stream(spark, source, max_files)
-    writer = (scored.writeStream.outputMode("append")
-                    .option("checkpointLocation", checkpoint)
-                    .foreachBatch(lambda df, bid: write_batch(df, bid, realtime_path, alerts_path,
-                                                              messages_path)))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime=f"{int(trigger_seconds)} seconds")
-    return writer.start()
+    make_folder(spark, realtime_path)
+    scored = spark.readStream.schema(score_events(
+        spark.createDataFrame([], OUT_SCHEMA)).schema).parquet(realtime_path)
+    alerts = scored.where(F.col("fraud_risk_category").isin("High", "Critical"))
+    queries = [start_stream(alerts, alerts_path, f"{checkpoint}/alerts", trigger_seconds,
+                            available_now)]
+    if messages_path:
+        queries.append(start_stream(alert_messages(scored), messages_path,
+                                    f"{checkpoint}/messages", trigger_seconds, available_now,
+                                    file_format="json"))
+    return queries

@@ -39,6 +39,33 @@ def test_bronze_transaction_load_quarantines_and_is_idempotent(spark, sf0001, sc
     assert "transaction_day" in again.columns
 
 
+def test_a_refilled_landing_folder_adds_its_rows(spark, sf0001, scratch):
+    rows = spark.read.parquet(os.path.join(sf0001, "bank_transactions.parquet"))
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    half = F.pmod(F.xxhash64("transaction_id", "updated_at"), F.lit(2))
+    for part in (0, 1):  # both halves have rows of the same days
+        rows.where(half == part).coalesce(1).write.mode("overwrite").parquet(landing)
+        loaded = loaders.load_bronze_transactions(spark, landing, target,
+                                                  os.path.join(scratch, "rejected"))
+    assert loaded.count() == rows.count()
+
+
+def test_a_filter_on_either_key_needs_few_files(spark, scratch):
+    rows = spark.range(40_000).select(
+        F.format_string("C%05d", F.pmod(F.xxhash64("id"), F.lit(1000))).alias("customer"),
+        F.date_add(F.lit("2024-01-01"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(365)).cast("int"))
+        .alias("day"))
+    loaders.write_for_lookups(rows, scratch + "/t", ["customer", "day"], files=64)
+    stored = spark.read.parquet(scratch + "/t")
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 40_000
+    ranges = stored.groupBy(F.col("_metadata.file_name")).agg(
+        F.min("customer").alias("c0"), F.max("customer").alias("c1"), F.min("day").alias("d0"),
+        F.max("day").alias("d1")).toPandas()
+    one = _dt.date(2024, 6, 6)
+    assert ((ranges.c0 <= "C00500") & (ranges.c1 >= "C00500")).sum() <= len(ranges) / 4
+    assert ((ranges.d0 <= one) & (ranges.d1 >= one)).sum() <= len(ranges) / 4
+
+
 def test_audit_load_appends_each_id_once(spark, sf0001, scratch):
     src = os.path.join(sf0001, "audit_log.parquet")
     target, quarantine = os.path.join(scratch, "audit"), os.path.join(scratch, "q")

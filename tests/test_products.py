@@ -87,6 +87,17 @@ def test_alt_credit_worked_example(spark):
     assert list(r.negative_factors) == ["footprint"] and r.primary_reason == "footprint"
 
 
+def test_missing_data_counts_neither_for_nor_against(spark):
+    known = {"social": 80.0, "footprint": 80.0, "sentiment": 80.0}
+    schema = ", ".join(f"{c} double" for c in altcredit.COMPONENTS)
+    row = tuple(known.get(c) for c in altcredit.COMPONENTS)
+    rows = spark.createDataFrame([("C1", *row, False, 0)], f"customer_id string, {schema}, "
+                                 "distress_signals boolean, gambling_mentions int")
+    r = altcredit.explain_credit_score(altcredit.alt_credit_score(rows)).first()
+    assert (r.weighted_score, r.alt_credit_score, r.credit_tier) == (80.0, 740, "PRIME")
+    assert r.negative_factors == [] and r.primary_reason in known
+
+
 def test_post_sentiment_counts_phrases_once(spark):
     # Made-up posts for the test.
     posts = spark.createDataFrame(

@@ -40,9 +40,11 @@ def _sentinel(spark, folder, name, when):
 
 
 def _run_scoring(spark, src, out, alerts, ckpt):
-    q = realtime.start_scoring(spark, f"{src}/*", out, alerts, ckpt, max_files=1,
-                               available_now=True)
-    q.awaitTermination()
+    realtime.start_scoring(spark, f"{src}/*", out, f"{ckpt}/scores", max_files=1,
+                           available_now=True).awaitTermination()
+    for query in realtime.start_alerts(spark, out, alerts, f"{ckpt}/follow", f"{alerts}-messages",
+                                       available_now=True):
+        query.awaitTermination()
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,8 @@ def test_realtime_scoring_equals_batch_with_restart(spark, bronze, scratch):
     high = spark.read.parquet(alerts).where(~F.col("transaction_id").startswith("SENTINEL"))
     assert high.count() == streamed.where(
         F.col("fraud_risk_category").isin("High", "Critical")).count()
+    messages = spark.read.schema("transaction_id string").json(f"{alerts}-messages")
+    assert messages.where("transaction_id not like 'SENTINEL%'").count() == high.count()
 
 
 def test_velocity_state_step_counts_peers_and_late_arrivals(spark, scratch):
