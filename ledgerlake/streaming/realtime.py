@@ -2,15 +2,15 @@
 
 The 10-minute velocity count needs every event of a customer in
 [t - 600 s, t], including ones that arrive out of order.  Analytic windows
-are not allowed on streams, so the count is kept in per-customer state
-(``applyInPandasWithState``):
+are not allowed on streams, so :class:`Velocity` keeps typed state for each
+customer and lets timers do the counting:
 
 * events wait in state until the watermark passes the end of their second;
   after that no event at or before that second can still be accepted, so
   the count is final and equals the batch result;
-* timestamps of the last 600 s before the watermark are kept to count
-  earlier peers; older ones are evicted, so state stays bounded;
-* an event-time timeout flushes customers that receive no new events;
+* one number holds the events of the window that ends at the last counted
+  second.  Each second joins it by one timer and leaves it by another, so a
+  customer with very many events costs no more for each of them;
 * events behind the watermark are dropped by Spark before the state step.
 
 Scored rows go to a realtime table.  A second stream follows that table with
@@ -21,91 +21,90 @@ neither stream loses or repeats rows when it is restarted.
 
 from __future__ import annotations
 
-import base64
-import pickle
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from ledgerlake.sources.tables import make_folder
 from ledgerlake.streaming.cdc import read_stream, start_stream
 from ledgerlake.streaming.scoring import VELOCITY_SECONDS, alert_messages, score_events
 
-EVENT_COLUMNS = ["transaction_id", "customer_id", "account_id", "transaction_date", "amount",
-                 "merchant_category", "status", "is_international"]
 EVENT_SCHEMA = ("transaction_id string, customer_id string, account_id string, "
                 "transaction_date timestamp, amount double, merchant_category string, "
                 "status string, is_international boolean")
 OUT_SCHEMA = EVENT_SCHEMA + ", txn_count_10min bigint"
-STATE_SCHEMA = "pending string, seconds array<bigint>"
+#: An event as it waits in state; its time is in microseconds.
+WAITING = {"transaction_id": "string", "account_id": "string", "micros": "bigint",
+           "amount": "double", "merchant_category": "string", "status": "string",
+           "is_international": "boolean"}
 WATERMARK = "10 minutes"
-
-
-def _epoch_seconds(ts: pd.Series) -> np.ndarray:
-    ts = pd.to_datetime(ts, utc=True)
-    return (ts.astype("int64") // 1_000_000_000).to_numpy()
-
-
-def _velocity(key, batches, state):
-    """Per-customer state step: buffer, emit final counts, evict old seconds."""
-    frames = list(batches)
-    if state.exists:
-        pending_json, kept = state.get
-        pending = pickle.loads(base64.b64decode(pending_json)) if pending_json else None
-        history = np.asarray(kept if kept is not None else [], dtype="int64")
-    else:
-        pending, history = None, np.asarray([], dtype="int64")
-    if frames:
-        new = pd.concat(frames, ignore_index=True)[EVENT_COLUMNS]
-        pending = new if pending is None or pending.empty else pd.concat(
-            [pending, new], ignore_index=True)
-    if pending is None or pending.empty:
-        if state.hasTimedOut:
-            state.remove()
-        return
-    pending["transaction_date"] = pd.to_datetime(pending["transaction_date"], utc=True)
-    secs = _epoch_seconds(pending["transaction_date"])
-    watermark_s = state.getCurrentWatermarkMs() // 1000
-    # A second is complete once the watermark has passed its end.
-    ready = secs < watermark_s
-    all_secs = np.sort(np.concatenate([history, secs]))
-    out = None
-    if ready.any():
-        emit = pending[ready].copy()
-        es = secs[ready]
-        hi = np.searchsorted(all_secs, es, side="right")
-        lo = np.searchsorted(all_secs, es - VELOCITY_SECONDS, side="left")
-        emit["txn_count_10min"] = (hi - lo).astype("int64")
-        out = emit
-    remaining = pending[~ready]
-    keep_from = watermark_s - VELOCITY_SECONDS - 1
-    history = np.concatenate([history, secs[ready]])
-    history = history[history >= keep_from]
-    if remaining.empty and history.size == 0:
-        state.remove()
-    else:
-        payload = (base64.b64encode(pickle.dumps(remaining.reset_index(drop=True))).decode("ascii")
-                   if not remaining.empty else "")
-        state.update((payload, history.tolist()))
-        if not remaining.empty:
-            nxt = int(_epoch_seconds(remaining["transaction_date"]).min()) + 1
-            state.setTimeoutTimestamp(max(nxt * 1000, state.getCurrentWatermarkMs() + 1))
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class Velocity(StatefulProcessor):
+    """Counts each event with those of the same customer in the ten minutes before it."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        event = ", ".join(f"{name}: {kind}" for name, kind in WAITING.items())
+        self.waiting = handle.getMapState("waiting", "second bigint",
+                                          f"events array<struct<{event}>>")
+        self.counts = handle.getMapState("counts", "second bigint", "events bigint")
+        self.window = handle.getValueState("window", "events bigint")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        arrived: dict[int, list[tuple]] = {}
+        for row in rows:
+            arrived.setdefault(row["micros"] // 1_000_000, []).append(
+                tuple(row[name] for name in WAITING))
+        for second, events in arrived.items():
+            if self.waiting.containsKey((second,)):
+                events = [tuple(e) for e in self.waiting.getValue((second,))[0]] + events
+            self.waiting.updateValue((second,), (events,))
+            self.handle.registerTimer((second + 1) * 1000)
+            self.handle.registerTimer((second + VELOCITY_SECONDS + 2) * 1000)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        # Timers of a customer come in order of time, so the window only moves forward.
+        second = expiredTimerInfo.getExpiryTimeInMs() // 1000 - 1
+        total = self.window.get()[0] if self.window.exists() else 0
+        gone = (second - VELOCITY_SECONDS - 1,)
+        if self.counts.containsKey(gone):
+            total -= self.counts.getValue(gone)[0]
+            self.counts.removeKey(gone)
+        if self.waiting.containsKey((second,)):
+            events = self.waiting.getValue((second,))[0]
+            self.waiting.removeKey((second,))
+            self.counts.updateValue((second,), (len(events),))
+            total += len(events)
+            for event in events:
+                yield Row(customer_id=key[0], **dict(zip(WAITING, event)), txn_count_10min=total)
+        if total:
+            self.window.update((total,))
         else:
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + VELOCITY_SECONDS * 1000)
-    if out is not None:
-        yield out[EVENT_COLUMNS + ["txn_count_10min"]]
+            self.window.clear()
+
+    def close(self) -> None:
+        pass
 
 
 def velocity_stream(events: DataFrame) -> DataFrame:
     """Streaming rows with ``txn_count_10min`` under a 10-minute watermark."""
-    rows = (events.where(F.col("transaction_date").isNotNull())
-                  .select(*EVENT_COLUMNS)
-                  .withWatermark("transaction_date", WATERMARK))
-    return rows.groupBy("customer_id").applyInPandasWithState(
-        _velocity, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    events.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    rows = events.where(F.col("transaction_date").isNotNull()).withColumn(
+        "micros", F.unix_micros("transaction_date")).select(
+            "customer_id", "transaction_date", *WAITING).withWatermark(
+                "transaction_date", WATERMARK)
+    out = ", ".join(f"{name} {kind}" for name, kind in WAITING.items())
+    counted = rows.groupBy("customer_id").transformWithState(
+        Velocity(), f"customer_id string, {out}, txn_count_10min bigint", "append", "eventTime")
+    return counted.select(
+        "transaction_id", "customer_id", "account_id",
+        F.timestamp_micros("micros").alias("transaction_date"), "amount", "merchant_category",
+        "status", "is_international", "txn_count_10min")
 
 
 def scored_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
