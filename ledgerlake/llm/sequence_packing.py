@@ -35,8 +35,12 @@ SHARD_TOKENS = 2_000_000
 #: The two usual constants of BM25: how soon repeats stop counting, and how much length does.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: Text encoded at once, and different words of it.
-SLICE_BYTES, WORDS_AT_ONCE = 1 << 23, 50_000
-#: Words of ASCII and Latin characters that have one lower-case form and no accents apart.
+SLICE_BYTES, WORDS_AT_ONCE = 12 << 20, 50_000
+#: Share of a shard's documents above which a token says nothing about what a text is about.
+COMMON = 0.15
+#: Words of letters alone, which are one piece each, and of ASCII and Latin characters; all these
+#: have one lower-case form and no accents apart.
+LETTERS = "^[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u01ba]+$"
 LATIN = "^[\x21-\x7e\u00a1-\u012f\u0131-\u024f]+$"
 
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -78,29 +82,44 @@ class WordEncoder:
         self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks,
                                         special_tokens={})
 
+    def _merged(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their number for each word of pieces parted by spaces, ``\\n`` after each word."""
+        ids = self.merges.encode_to_numpy(text)
+        marks = np.flatnonzero(ids == self.between)
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def _letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self._merged(" \n ".join([*words, ""]).lower())
+
+    def _latin(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = self.pieces.findall("\n".join([*words, ""]).lower())
+        return self._merged(" ".join([*pieces, ""]))
+
+    def _others(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self.tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        return (np.array([i for x in ids for i in x], dtype=np.int64),
+                np.array([len(x) for x in ids], dtype=np.int64))
+
     def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each word, end to end, and the bounds between words."""
-        ids, sizes = [], []
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for first in range(0, len(words), WORDS_AT_ONCE):
             part = words.slice(first, WORDS_AT_ONCE)
-            latin = pc.and_not(pc.match_substring_regex(part, LATIN),
-                               pc.match_substring(part, "<|")).to_numpy(zero_copy_only=False)
-            text = "\n".join([*part.filter(pa.array(latin)).to_pylist(), ""])
-            quick = self.merges.encode_to_numpy(" ".join([*self.pieces.findall(text.lower()), ""]))
-            marks = np.flatnonzero(quick == self.between)
-            slow = [self.tokenizer.encode(word, add_special_tokens=False).ids
-                    for word in part.filter(pa.array(~latin)).to_pylist()]
-            size = np.zeros(len(part), dtype=np.int64)
-            size[latin] = np.diff(marks, prepend=-1) - 1
-            size[~latin] = [len(x) for x in slow]
-            found = np.zeros(size.sum(), dtype=np.int32)
-            is_latin = np.repeat(latin, size)
-            found[is_latin] = np.delete(quick, marks)
-            found[~is_latin] = [i for x in slow for i in x]
-            ids.append(found)
+            letters = pc.match_substring_regex(part, LETTERS).to_numpy(zero_copy_only=False)
+            latin = pc.and_not(pc.match_substring_regex(part, LATIN), pc.match_substring(
+                part, "<|")).to_numpy(zero_copy_only=False)
+            kinds = [(letters, self._letters), (latin & ~letters, self._latin),
+                     (~latin, self._others)]
+            size, found = np.zeros(len(part), dtype=np.int64), []
+            for which, encode in kinds:
+                result, size[which] = encode(part.filter(pa.array(which)).to_pylist())
+                found.append(result)
+            together = np.zeros(size.sum(), dtype=np.int32)
+            for (which, _), result in zip(kinds, found):
+                together[np.repeat(which, size)] = result
+            ids.append(together)
             sizes.append(size)
-        return (np.concatenate([*ids, np.zeros(0, np.int32)]),
-                np.cumsum(np.concatenate([np.zeros(1, np.int64), *sizes])))
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, end to end, and the bounds between texts; null counts as empty."""
@@ -111,11 +130,9 @@ class WordEncoder:
         ends = np.concatenate(([0], counts))[split.offsets.to_numpy()]
         coded = words.filter(filled).dictionary_encode()
         ids, bounds = self._words(coded.dictionary)
-        word = coded.indices.to_numpy()
-        sizes = np.diff(bounds)[word]
-        after = np.concatenate(([0], np.cumsum(sizes)))
-        place = np.arange(after[-1]) - np.repeat(after[:-1] - bounds[word], sizes)
-        return ids[place], after[ends]
+        # A list array copies runs of ids faster than an index of each id does.
+        found = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(ids)).take(coded.indices)
+        return found.values.to_numpy(), found.offsets.to_numpy()[ends]
 
 
 def encode_documents(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -154,9 +171,8 @@ class ShardIndex:
         self.known, self.first, spread = np.unique(self.token, return_index=True,
                                                    return_counts=True)
         self.last = self.first + spread
-        # Tokens in more than half of the documents tell nothing.
         rarity = np.maximum(np.log((len(texts) - spread + 0.5) / (spread + 0.5)), 0)
-        self.useful = rarity > 0
+        self.useful = (rarity > 0) & (spread <= max(COMMON * len(texts), 10))
         self.weight = np.repeat(rarity, spread) * times * (SATURATION + 1) / (
             times + SATURATION * length[self.document])
         self.size = len(texts)
