@@ -85,11 +85,21 @@ def gambling_mentions(posts: DataFrame) -> F.Column:
 def alt_credit_components(rollup: DataFrame) -> DataFrame:
     days, eng = F.col("account_age_days"), F.col("engagement_rate")
     fol, posts = F.col("follower_count"), F.col("post_count")
-    social = (first_match((days > 1825, 20), (days > 730, 15), (days > 365, 10), otherwise=5)
-              + F.when(flag(F.col("verification_status")), 20).otherwise(0)
-              + first_match((eng > 0.05, 30), (eng > 0.02, 20), (eng > 0.01, 10), otherwise=5)
-              + first_match((fol > 1000, 15), (fol > 500, 10), (fol > 100, 5), otherwise=0)
-              + first_match((posts > 500, 15), (posts > 100, 10), (posts > 50, 5), otherwise=0))
+    # Points of each signal and the most it can give; signals without data are left out.
+    signals = [
+        (days, 20, first_match((days > 1825, 20), (days > 730, 15), (days > 365, 10),
+                               otherwise=5)),
+        (F.col("verification_status"), 20,
+         F.when(flag(F.col("verification_status")), 20).otherwise(0)),
+        (eng, 30, first_match((eng > 0.05, 30), (eng > 0.02, 20), (eng > 0.01, 10),
+                              otherwise=5)),
+        (fol, 15, first_match((fol > 1000, 15), (fol > 500, 10), (fol > 100, 5), otherwise=0)),
+        (posts, 15, first_match((posts > 500, 15), (posts > 100, 10), (posts > 50, 5),
+                                otherwise=0)),
+    ]
+    points = sum(F.when(c.isNotNull(), p).otherwise(0) for c, _, p in signals)
+    most = sum(F.when(c.isNotNull(), top).otherwise(0) for c, top, _ in signals)
+    social = F.when(most > 0, points * 100 / most)
     months = F.col("employment_duration_months")
     industry = F.upper(F.coalesce(F.col("industry"), F.lit("")))
     stable = F.lit(False)
@@ -163,9 +173,10 @@ def explain_credit_score(scored: DataFrame, k: int = 5) -> DataFrame:
 
 
 def adverse_action_notices(explained: DataFrame, as_of=None) -> DataFrame:
-    """Notices for customers with at least one negative factor."""
+    """Notices for SUBPRIME customers, who would be refused, with the factors against them."""
     rights = F.array(*[F.lit(r) for r in ADVERSE_ACTION_RIGHTS])
-    return explained.where(F.size("negative_factors") > 0).select(
+    refused = (F.col("credit_tier") == "SUBPRIME") & (F.size("negative_factors") > 0)
+    return explained.where(refused).select(
         "customer_id", F.lit("ADVERSE_ACTION").alias("notice_type"),
         F.to_date(ts_lit(as_of)).alias("notice_date"), F.col("alt_credit_score").alias("score"),
         F.slice("negative_factors", 1, 4).alias("reasons"), rights.alias("rights"))
