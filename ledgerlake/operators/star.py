@@ -78,14 +78,21 @@ PRODUCT_SCHEMA = ("product_id string, product_name string, product_type string,
                   "minimum_balance double, monthly_fee double")
 
 
-def dim_product(spark: SparkSession, as_of=None, holdings: DataFrame | None = None
+def holdings(accounts: DataFrame, loans: DataFrame, cards: DataFrame) -> DataFrame:
+    """The product type of every account, loan and card held."""
+    return (accounts.select(F.col("account_type").alias("product_type"))
+            .unionByName(loans.select(F.col("loan_type").alias("product_type")))
+            .unionByName(cards.select(F.lit("Credit Card").alias("product_type"))))
+
+
+def dim_product(spark: SparkSession, as_of=None, held: DataFrame | None = None
                 ) -> DataFrame:
-    """The five fixed products; with ``holdings`` (product_type per held
+    """The five fixed products; with ``held`` (product_type per held
     account, loan or card) each product also carries how many are held of
     its type, which shows which catalogue entries are in use."""
     products = spark.createDataFrame(PRODUCTS, PRODUCT_SCHEMA)
-    if holdings is not None:
-        counts = holdings.groupBy("product_type").agg(F.count(F.lit(1)).alias("holdings_of_type"))
+    if held is not None:
+        counts = held.groupBy("product_type").agg(F.count(F.lit(1)).alias("holdings_of_type"))
         products = products.join(counts, "product_type", "left").select(
             *[F.col(c) for c in products.columns],
             F.coalesce("holdings_of_type", F.lit(0)).alias("holdings_of_type"))

@@ -32,10 +32,8 @@ def dim_branch(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
 def dim_product(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """The fixed five-row product dimension with the number of holdings of each type."""
     layers = Layers(spark, source_dir, as_of)
-    holdings = (layers.accounts.select(F.col("account_type").alias("product_type"))
-                .unionByName(layers.loans.select(F.col("loan_type").alias("product_type")))
-                .unionByName(layers.cards.select(F.lit("Credit Card").alias("product_type"))))
-    return star.dim_product(spark, as_of, holdings)
+    return star.dim_product(spark, as_of,
+                            star.holdings(layers.accounts, layers.loans, layers.cards))
 
 
 def scd2_customer(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
