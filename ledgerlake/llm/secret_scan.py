@@ -8,7 +8,9 @@ the string by incremental counts: one character enters the window, one
 leaves.  Strings on the allow list (no digit, or sample values) are passed
 over.
 
-Everything is a projection of the row's own text, so no rows move.
+Everything is a projection of the row's own text, so no rows move.  Long
+texts are scanned in pieces that cut no secret, so the work grows with their
+length alone.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_RUN = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/=_-]{24,}"
+#: A stretch of text that ends where no secret can go on: after a character that none has, or
+#: after a space that is not beside an equals sign, a colon or another space.
+PIECE = (r"""(?s).{2000,}?(?:[^A-Za-z0-9+/_.=\-"':\x20]|(?<![\x20:=])\x20(?![\x20:=]))|.+""")
 KINDS = ("assign", "access", "hex", "entropy")
 LEAST_ASSIGNED = 6
 #: Bits a character that a window must reach, for hexadecimal strings and for all others.
@@ -33,20 +38,23 @@ WINDOW = 24
 ALLOWED = (r"^[^0-9]*$", r"(?i)example|sample|0123456789|abcdefghij")
 
 
-def _positions(hits: Column, gaps: Column, rank: int) -> Column:
-    """Spans of matches, from the matches and the text between them."""
-    def step(state, i):
-        start = state["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(hits, i))
+def _spans(piece: Column, pattern: str, rank: int) -> Column:
+    """Spans of a pattern's matches, from the matches and the text before each."""
+    def step(state, pair):
+        start = state["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["hit"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.get(hits, i).alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+                        pair["hit"].alias("value"))
+        # The text after the last match has no match to go with.
+        return F.when(pair["hit"].isNull(), state).otherwise(F.struct(
+            end.alias("at"), F.array_append(state["spans"], span).alias("spans")))
 
     none = F.expr("cast(array() as array<struct<start:int, rank:int, end:int, value:string>>)")
-    found = F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                        lambda state: state["spans"])
-    return F.when(F.size(hits) > 0, found).otherwise(none)
+    pairs = F.zip_with(F.split(piece, pattern, -1), F.regexp_extract_all(piece, F.lit(pattern),
+                                                                         F.lit(0)),
+                       lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
+                       lambda state: state["spans"])
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -57,25 +65,36 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     Null if the string is shorter than the window.
     """
     term = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
-    codes = F.transform(F.split(value, ""), F.ascii)
-
-    def step(state, i):
-        entering, leaving = F.get(codes, i), F.get(codes, i - window)
-        before = F.get(state["counts"], entering)
-        total = state["total"] + F.get(term, before + 1) - F.get(term, before)
-        entered = F.transform(state["counts"],
-                              lambda c, code: c + (code == entering).cast("int"))
-        old = F.get(entered, leaving)
-        full = i >= window
-        total = F.when(full, total + F.get(term, old - 1) - F.get(term, old)).otherwise(total)
-        counts = F.when(full, F.transform(
-            entered, lambda c, code: c - (code == leaving).cast("int"))).otherwise(entered)
-        least = F.when(i >= window - 1, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(None).cast("double").alias("least"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, step,
+    # The same string, late by a window, tells which character leaves; NUL stands for none.
+    late = F.left(F.concat(F.repeat(F.lit("\0"), F.lit(window)), value), F.length(value))
+    moves = F.zip_with(F.split(value, ""), F.split(late, ""), lambda a, b: F.struct(
+        F.ascii(a).alias("enters"), F.ascii(b).alias("leaves")))
+
+    # A string holds the count of each code at its place: cheap to change a character at a time.
+    def count(state, code):
+        return F.ascii(F.substring(state["counts"], code + 1, F.lit(1)))
+
+    def changed(counts, code, to):
+        return F.overlay(counts, F.char(to), code + 1, F.lit(1))
+
+    def step(state, move):
+        enters, leaves = move["enters"], move["leaves"]
+        more, less = count(state, enters), count(state, leaves)
+        grown = changed(state["counts"], enters, more + 1)
+        total = state["total"] + F.get(term, more + 1) - F.get(term, more)
+        same = enters == leaves
+        full = leaves > 0
+        total = F.when(same, state["total"]).when(
+            full, total + F.get(term, less - 1) - F.get(term, less)).otherwise(total)
+        counts = F.when(same, state["counts"]).when(
+            full, changed(grown, leaves, less - 1)).otherwise(grown)
+        return F.struct((state["seen"] + 1).alias("seen"), counts.alias("counts"),
+                        total.alias("total"), F.when(state["seen"] >= window - 1, F.least(
+                            state["least"], total)).alias("least"))
+
+    start = F.struct(F.lit(0).alias("seen"), F.repeat(F.lit("\0"), F.lit(128)).alias("counts"),
+                     F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("least"))
+    return F.aggregate(moves, start, step,
                        lambda state: F.lit(math.log2(window)) - state["least"] / window)
 
 
@@ -96,22 +115,37 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     texts have none.  Each row is scanned alone: repeated rows give repeated
     results, other columns are ignored.
     """
-    text = F.col("text")
-    found = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    patterns = (ASSIGNED, ACCESS_KEY, HEX_RUN, CANDIDATE)
-    found = found.select("*", *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"hits{k}")
-                                for k, p in enumerate(patterns)])
-    found = found.select("doc_id", *[
-        _positions(F.col(f"hits{k}"), F.split(text, p, -1), k).alias(f"spans{k}")
-        for k, p in enumerate(patterns)])
-    assigned = F.filter("spans0", lambda s: F.length(
-        F.regexp_extract(s["value"], ASSIGNED, 2)) >= LEAST_ASSIGNED)
-    found = found.select("doc_id", "spans3",
-                         F.concat(assigned, "spans1", "spans2").alias("known"))
-    other = F.filter("spans3", lambda s: ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-        & looks_random(s["value"]))
-    return found.select("doc_id", F.array_sort(F.concat("known", other)).alias("spans"))
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECE), F.lit(0))
+
+    def scan(piece):
+        assigned = F.filter(_spans(piece, ASSIGNED, 0), lambda s: F.length(
+            F.regexp_extract(s["value"], ASSIGNED, 2)) >= LEAST_ASSIGNED)
+        return F.struct(
+            F.length(piece).alias("length"),
+            F.concat(assigned, _spans(piece, ACCESS_KEY, 1), _spans(piece, HEX_RUN, 2))
+            .alias("known"), _spans(piece, CANDIDATE, 3).alias("others"))
+
+    def choose(found):
+        random = F.filter(found["others"], lambda s: ~F.exists(
+            found["known"], lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+            & looks_random(s["value"]))
+        return F.struct(found["length"].alias("length"),
+                        F.array_sort(F.concat(found["known"], random)).alias("spans"))
+
+    def place(state, found):
+        moved = F.transform(found["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["rank"].alias("rank"),
+            (s["end"] + state["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((state["at"] + found["length"]).alias("at"),
+                        F.when(F.size(moved) > 0, F.array_append(state["spans"], moved))
+                        .otherwise(state["spans"]).alias("spans"))
+
+    none = F.expr("cast(array() as array<array<struct<start:int, rank:int, end:int, "
+                  "value:string>>>)")
+    return documents.select("doc_id", F.aggregate(
+        F.transform(F.transform(pieces, scan), choose),
+        F.struct(F.lit(0).alias("at"), none.alias("spans")), place,
+        lambda state: F.flatten(state["spans"])).alias("spans"))
 
 
 def span_report(spans: DataFrame) -> DataFrame:

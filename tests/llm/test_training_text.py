@@ -63,6 +63,47 @@ def test_window_entropy_equals_counts(spark):
         assert row["h"] == pytest.approx(best)
 
 
+def spans_by_hand(text):
+    """All spans, by a scan of the whole text and counts of every window."""
+    def bits(part):
+        counts = np.unique(list(part), return_counts=True)[1] / len(part)
+        return -(counts * np.log2(counts)).sum()
+
+    def random_looking(value):
+        least = 3.0 if re.fullmatch("[0-9A-Fa-f]+", value) else 4.0
+        return not any(re.search(p, value) for p in secret_scan.ALLOWED) and any(
+            bits(value[i:i + 24]) >= least - 1e-9 for i in range(len(value) - 23))
+
+    known = [(*m.span(), 0) for m in re.finditer(secret_scan.ASSIGNED, text) if len(m[2]) >= 6]
+    known += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    known += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    other = [(*m.span(), 3) for m in re.finditer(secret_scan.CANDIDATE, text)
+             if not any(a < m.end() and m.start() < b for a, b, _ in known)
+             and random_looking(m[0])]
+    return ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}"
+                    for a, b, k in sorted(known + other, key=lambda s: (s[0], s[2])))
+
+
+def test_secrets_equal_a_scan_of_the_whole_text(spark, none):
+    # Keys, passwords and tokens here are random and made up for the test.
+    rng = random.Random(3)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+    def word():
+        drawn = "".join(rng.choices(letters, k=rng.choice([2, 5, 26, 40])))
+        return rng.choice([drawn, drawn.lower(), "secret", "token", "api_key", "é", "PASSWD = ",
+                           "password" + " " * 9 + ":   \"", "AKIA" + drawn.upper(), "0af9" * 7,
+                           "=", ":", "'", " ", "\n"])
+
+    texts = ["".join(word() + rng.choice(["", " ", " ", "  ", ",", "\t"]) for _ in range(n))
+             for n in (0, 1, 50, 900, 900, 2500)] + ["".join(rng.choices(letters, k=30_000))]
+    rows = spark.createDataFrame([*enumerate(texts), (99, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.span_report(
+        secret_scan.secret_spans(rows)).collect()}
+    assert found.pop(99) == "" and found == {i: spans_by_hand(t) for i, t in enumerate(texts)}
+    assert secret_scan.span_report(secret_scan.secret_spans(none)).count() == 0
+
+
 def test_exact_copies(odd, none):
     rows = {(r["doc_id"], r["kept"]): r for r in exact_copies.copy_groups(odd).collect()}
     assert rows[3, True]["group_size"] == 3 and rows[1, False]["keep_id"] == 3
