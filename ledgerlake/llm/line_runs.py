@@ -7,7 +7,8 @@ first and second line.  Suffixes of equal rank share a longest common prefix
 of at least that length, so each rank that occurs twice is an interval of the
 suffix array, and marks a repeated run.  All copies of a run but the first
 are deleted if it has ``least_lines`` lines, or fewer with ``least_words``
-words in all.
+words in all.  Copies may overlap, as in a line that repeats many times in a
+row; lines that belong to a first copy stay.
 
 Deleting needs no deeper order than ``least_lines``: a longer repeated run
 is the union of its windows of that length, and each of those is repeated
@@ -82,14 +83,18 @@ def repeated_runs(documents: DataFrame, least_lines: int = LEAST_LINES,
     found = reduce(DataFrame.unionAll, [*found, _runs_of(suffixes.checkpoint(), least_lines)])
     at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark", "place")
     first = found.groupBy("length", "rank").agg(F.min(at).alias("first"))
-    later = found.join(first, ["length", "rank"]).where(at != F.col("first")).groupBy(
-        "doc_id", "mark", "place").agg(F.max(F.col("place") + F.col("length") - 1).alias("last"))
-    in_text = Window.partitionBy("doc_id", "mark").orderBy("place")
-    reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("place") > reached + 1, F.lit(True))
-    runs = later.withColumn("apart", apart.cast("int")).withColumn(
-        "run", F.sum("apart").over(in_text)).groupBy("doc_id", "mark", "run").agg(
-        F.min("place").alias("first"), F.max("last").alias("last"))
+    # All that follows is by text, so its rows move once.
+    copies = found.join(first, ["length", "rank"]).select(
+        "doc_id", "mark", "place", "length", (at == F.col("first")).alias("is_first")).repartition(
+        "doc_id", "mark")
+    lines = copies.select("doc_id", "mark", "is_first", F.explode(F.sequence(
+        "place", F.col("place") + F.col("length") - 1)).alias("line"))
+    later = lines.groupBy("doc_id", "mark", "line").agg(
+        F.bool_or("is_first").alias("is_first")).where("not is_first")
+    # Lines in a row are as far from their row numbers.
+    in_text = Window.partitionBy("doc_id", "mark").orderBy("line")
+    runs = later.withColumn("run", F.col("line") - F.row_number().over(in_text)).groupBy(
+        "doc_id", "mark", "run").agg(F.min("line").alias("first"), F.max("line").alias("last"))
     return runs.groupBy("doc_id", "mark").agg(
         F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
