@@ -11,7 +11,7 @@ slots find their blocks by a join on the index.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import checkpoint_dir
@@ -28,8 +28,8 @@ SPACED_WORD = rf"(?:^[\x20\x09-\x0D]+)?{WORD}[\x20\x09-\x0D]*"
 PARTS = 1024
 #: Slots that one row unfolds to.
 SLOT_RUN = 4096
-#: A block's index i goes to (i * factor + shift) mod n; one of these primes divides no given n.
-FACTORS = (1000000007, 998244353, 754974721, 469762049, 167772161)
+#: Rounds of the permutation that deals blocks to slots.
+SWAP_ROUNDS = 40
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -63,6 +63,23 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                        F.when(F.col("source_size") > 0, target).otherwise(0.0).alias("target"))
 
 
+def permuted(index: Column, size: Column, key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``size`` - 1 takes an index.
+
+    Each round pairs the indices whose sum is a random number modulo the
+    size, and a hash of the pair decides whether its two members swap.  So
+    it is a permutation for every size, and no product can overflow.
+    """
+    def step(at, draw):
+        partner = F.pmod(draw - at, size)
+        swaps = F.xxhash64(draw, F.greatest(at, partner)) % 2 == 0
+        return F.when(swaps, partner).otherwise(at)
+
+    draws = F.transform(F.sequence(F.lit(1), F.lit(SWAP_ROUNDS)),
+                        lambda n: F.pmod(F.xxhash64(key, n), size))
+    return F.aggregate(draws, index.cast("long"), step)
+
+
 class Mix:
     """One mix of a documents table.
 
@@ -116,24 +133,19 @@ class Mix:
             "wanted", F.round(F.col("blocks") * F.col("target") / F.col("source_size"))
             .cast("long")).where("wanted > 0")
         shards = F.ceil(F.sum("wanted").over(Window.partitionBy(F.lit(1))) / SHARD_BLOCKS)
-        factor = F.lit(1)
-        for prime in reversed(FACTORS):
-            factor = F.when(F.col("blocks") % prime != 0, F.lit(prime)).otherwise(factor)
         runs = sources.select(
             "source", "blocks", "wanted", shards.alias("shards"),
-            (factor % F.col("blocks")).alias("factor"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col("wanted") - 1,
                                  F.lit(SLOT_RUN).cast("long"))).alias("run"))
         slots = runs.repartition("source", "run").select(
             "*", F.explode(F.sequence("run", F.least(F.col("run") + SLOT_RUN, "wanted") - 1))
             .alias("slot"))
-        shift = F.pmod(F.xxhash64(F.lit(self.seed), "source",
-                                  F.floor(F.col("slot") / F.col("blocks"))), F.col("blocks"))
+        # Each time through a source has an order of its own.
+        key = F.xxhash64(F.lit(self.seed), "source", F.floor(F.col("slot") / F.col("blocks")))
         return slots.select(
             "source", "slot",
             F.pmod(F.xxhash64(F.lit(self.seed), "source", "slot"), "shards").alias("shard"),
-            F.pmod(F.col("slot") % F.col("blocks") * F.col("factor") + shift,
-                   F.col("blocks")).alias("block"))
+            permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), key).alias("block"))
 
     def pieces(self) -> DataFrame:
         """The part of each document in each block: first_word (from 0) and words."""
