@@ -76,10 +76,15 @@ def count_words(texts: DataFrame) -> WordCounts:
 
 
 def _least_count(counts: WordCounts, most: int) -> int:
-    """Smallest count at which at most ``most`` words are that frequent."""
-    sizes = counts.table.groupBy(F.least("times", F.lit(1 << 16)).alias("times")).count().toPandas()
-    sizes = sizes.sort_values("times", ascending=False)
-    fits = sizes["times"][sizes["count"].cumsum() <= most]
+    """Smallest count at which at most ``most`` words are that frequent.
+
+    Counts are grouped by size, eight groups to a doubling, so few rows
+    arrive here whatever the counts are; small counts have a group each.
+    """
+    groups = counts.table.groupBy(F.floor(F.log2("times") * 8).alias("size")).agg(
+        F.min("times").alias("least"), F.count("*").alias("words")).toPandas()
+    groups = groups.sort_values("size", ascending=False)
+    fits = groups["least"][groups["words"].cumsum() <= most]
     return int(fits.min()) if len(fits) else 1 << 62
 
 
