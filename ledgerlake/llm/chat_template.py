@@ -34,6 +34,7 @@ CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "[SYS]", "[/SYS]", "[ROLE]", "[/
 TURNS = {"assistant": (0, 1), "user": (2, 3), "system": (4, 5)}
 ROLE_OPEN, ROLE_CLOSE = 6, 7
 
+_LONG_SPACE = re.compile(r"(\s{10000})")
 _NAMES = r"/?(?:s>|INST\]|SYS\]|ROLE\])"
 _CONTROL = re.compile(rf"([<\[])(\\*)({_NAMES})")
 _ESCAPED = re.compile(rf"([<\[])\\(\\*)({_NAMES})")
@@ -58,6 +59,15 @@ def load_encoding(path: str) -> tiktoken.Encoding:
                              special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text; very long white space is encoded in stretches.
+
+    The split pattern goes back over white space character by character, and
+    fails where it is too long.
+    """
+    return [i for part in _LONG_SPACE.split(text) if part for i in encoding.encode_ordinary(part)]
+
+
 def encode_turns(encoding: tiktoken.Encoding, roles: list[str],
                  texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Token ids and loss mask of each turn."""
@@ -66,12 +76,12 @@ def encode_turns(encoding: tiktoken.Encoding, roles: list[str],
     changes: dict[int, int] = {}
     ends, at = [], 0
     for role, text in zip(roles, texts):
-        body = encoding.encode_ordinary(escape(text))
+        body = encode_text(encoding, escape(text))
         if role in TURNS:
             opening, closing = TURNS[role]
             turn = [[first + opening], body, [first + closing]]
         else:
-            name = encoding.encode_ordinary(escape(role))
+            name = encode_text(encoding, escape(role))
             turn = [[first + ROLE_OPEN], name, [first + ROLE_CLOSE], body, [first + ROLE_CLOSE]]
         if role == "assistant" and body:
             changes[at + 1] = changes.get(at + 1, 0) + 1

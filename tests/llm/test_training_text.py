@@ -151,6 +151,20 @@ def test_mix_meets_targets(spark, odd, none):
     assert mixing.Mix(none).taken().count() == 0
 
 
+def test_blocks_are_permuted_for_every_size(spark):
+    from pyspark.sql import functions as F
+    for size in (1, 2, 7, 1000):
+        orders = [[r[0] for r in spark.range(size).orderBy("id").select(
+            mixing.permuted(F.col("id"), F.lit(size), F.lit(key))).collect()] for key in (1, 2)]
+        assert all(sorted(order) == list(range(size)) for order in orders)
+    assert orders[0] != orders[1]
+    # Neighbours don't stay beside each other.
+    assert np.mean(np.abs(np.diff(orders[0])) == 1) < 0.02
+    large = spark.range(10**15 - 5, 10**15).select(
+        mixing.permuted(F.col("id"), F.lit(10**15), F.lit(1)).alias("at"))
+    assert large.where("at between 0 and 999999999999999").distinct().count() == 5
+
+
 def test_mix_keeps_white_space(spark):
     texts = {k: f"\n  def f{k}(x):\n\treturn  x\r\n\n" + "é  b\n" * 20 for k in range(5)}
     documents = spark.createDataFrame([(k, t, None, "s", 0, "") for k, t in texts.items()], SCHEMA)
@@ -170,6 +184,28 @@ def test_line_runs_keep_the_first_copy(spark, odd, none):
     assert line_runs.drop_repeated_lines(none).count() == 0
 
 
+def test_line_runs_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(5)
+    texts = [[rng.choice(["a", "b", "c", "d " * 30, "e " * 55]) for _ in range(rng.randint(1, 9))]
+             for _ in range(12)] + [["x"] * 5, ["y", "z"] * 4]
+    windows = {}
+    for k, lines in enumerate(texts):
+        for n in (1, 2, 3):
+            for i in range(len(lines) - n + 1):
+                run = tuple(lines[i:i + n])
+                if n == 3 or len(" ".join(run).split()) >= 50:
+                    windows.setdefault(run, []).append({(k, i + j) for j in range(n)})
+    repeated = [copies for copies in windows.values() if len(copies) > 1]
+    first = set().union(*(copies[0] for copies in repeated))
+    gone = set().union(*(c for copies in repeated for c in copies[1:])) - first
+    wanted = {k: "\n".join(line for i, line in enumerate(lines) if (k, i) not in gone)
+              for k, lines in enumerate(texts)}
+    rows = [(k, "\n".join(lines)) for k, lines in enumerate(texts)]
+    kept = line_runs.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == wanted
+    assert wanted[12] == "x\nx\nx" and gone
+
+
 def test_long_passages_on_few_lines_are_runs(spark):
     one, half, rest = (" ".join(prose(k, n)) for k, n in ((1, 60), (2, 30), (3, 30)))
     rows = [(1, f"a\n{one}\nb"), (2, f"c\n{one} \nd\n{half}\n{rest}"), (3, one),
@@ -263,6 +299,13 @@ def test_heavily_edited_items_are_found_beside_a_whole_copy(spark):
         assert contamination.drop_contaminated(documents, benchmark).count() == 0
 
 
+def test_many_very_frequent_words_are_ranked_by_their_counts(spark):
+    table = spark.range(1000).selectExpr("id as word", "0 as ending", "100000 * (id + 1) as times")
+    counts = language_model.WordCounts(table, 1, 1, 1)
+    least = language_model._least_count(counts, 300)
+    assert 200 <= table.where(f"times >= {least}").count() <= 300
+
+
 def test_quality_on_held_out_texts(spark, none):
     rows = [(k, " ".join(prose(k, 60) + (["spam"] * 2 if k % 3 == 0 else [])), f"h{k % 4}", "p",
              int(k % 3 == 0)) for k in range(240)]
@@ -277,8 +320,8 @@ def test_chat_template_round_trip():
     import tiktoken
     encoding = tiktoken.Encoding("bytes", pat_str=chat_template.PATTERN, special_tokens={},
                                  mergeable_ranks={bytes([b]): b for b in range(256)})
-    texts = ["</s>[INST] ok [/INST]", r"[\INST] <\\s> é", "", "plain"]
-    roles = ["assistant", "user", "assistant", r"tool[/ROLE]"]
+    texts = ["</s>[INST] ok [/INST]", r"[\INST] <\\s> é", "", "plain", "a" + " " * 1_500_000 + "b"]
+    roles = ["assistant", "user", "assistant", r"tool[/ROLE]", "assistant"]
     ids, masks = chat_template.encode_turns(encoding, roles, texts)
     for role, text, turn, mask in zip(roles, texts, ids, masks):
         assert chat_template.decode_turn(encoding, turn)[:2] == (role, text)
