@@ -29,7 +29,7 @@ PARTS = 1024
 #: Slots that one row unfolds to.
 SLOT_RUN = 4096
 #: Rounds of the permutation that deals blocks to slots.
-SWAP_ROUNDS = 40
+SWAP_ROUNDS = 24
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -137,7 +137,9 @@ class Mix:
             "source", "blocks", "wanted", shards.alias("shards"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col("wanted") - 1,
                                  F.lit(SLOT_RUN).cast("long"))).alias("run"))
-        slots = runs.repartition("source", "run").select(
+        # A run is one small row but much work, so Spark must not join partitions by their bytes.
+        tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = runs.repartition(tasks, "source", "run").select(
             "*", F.explode(F.sequence("run", F.least(F.col("run") + SLOT_RUN, "wanted") - 1))
             .alias("slot"))
         # Each time through a source has an order of its own.
