@@ -8,19 +8,22 @@ pairs of parts of a group; similar sets share one.  As k depends on size,
 sets are taken by bands of size, and a set that can be similar to smaller
 ones of the band below signs for that band as well.
 
-Equal sets count once.  Sets that signatures join are compared in full by
-matrix products over blocks of sets, which give out one link for each set
-and not each similar pair.
+Equal sets count once.  Signatures join sets to families, many of which only
+share some lines.  Sketches of a few bytes then part sets that are certainly
+not similar, and only what they leave together is compared in full.  Both use
+matrix products over blocks of sets, which give out one link for each set and
+not each similar pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import components
@@ -31,9 +34,13 @@ WORDS, PERCENT = 5, 80
 BAND_GROWTH = 1.5
 #: A pair of parts may be empty and is then no signature.  One group in so many is spare, and a
 #: set signs again, at most so often in all, while too few of its groups have all three pairs.
-SPARE, TRIES = 16, 3
-#: Sets in a block, and columns of a matrix product.
-BLOCK_SETS, COLUMNS = 256, 4096
+SPARE, TRIES = 8, 3
+#: Bits of the shortest sketches; large sets have at least as many bits as elements.
+SKETCH_BITS = 1024
+#: Sets in a block when sketches and when whole sets are compared; columns of a matrix product.
+SKETCH_SETS, BLOCK_SETS, COLUMNS = 1024, 256, 4096
+#: About so many sets of a family are compared with all others first.
+VISITORS = 16
 
 
 @cache
@@ -85,19 +92,32 @@ def _set_id(elements: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def _sketch(elements: np.ndarray) -> bytes:
+    """For each of some bins whether the set has an odd number of elements there.
+
+    Sketches of two sets differ in at most as many bits as the sets do in elements.
+    Their number of bins is a power of two, so a long one folds to any shorter length.
+    """
+    size = max(SKETCH_BITS, 1 << (len(elements) - 1).bit_length())
+    bins = (elements % np.uint64(size)).astype(np.int64)
+    return np.packbits(np.bincount(bins, minlength=size) & 1 == 1).tobytes()
+
+
 def _set_ids(documents: DataFrame, words: int) -> DataFrame:
-    """Each row's doc_id, n_shingles and set_id, null for an empty set."""
+    """Each row's doc_id, n_shingles, set_id and sketch; the last two are null for an empty set."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(x), _set_id(x) if len(x) else None) for x in _sets(batch["text"], words)]
+            found = [(len(x), _set_id(x), _sketch(x)) if len(x) else (0, None, None)
+                     for x in _sets(batch["text"], words)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n for n, _ in found], pa.int64()),
-                 pa.array([i for _, i in found], pa.int64())],
-                names=["doc_id", "n_shingles", "set_id"])
+                [batch["doc_id"], pa.array([n for n, _, _ in found], pa.int64()),
+                 pa.array([i for _, i, _ in found], pa.int64()),
+                 pa.array([x for _, _, x in found], pa.binary())],
+                names=["doc_id", "n_shingles", "set_id", "sketch"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        name, f"doc_id {kind}, n_shingles long, set_id long")
+        name, f"doc_id {kind}, n_shingles long, set_id long, sketch binary")
 
 
 def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -120,26 +140,27 @@ def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return documents.select("text").mapInArrow(sign, "set_id long, signatures array<long>")
 
 
-def _shared_signatures(rows: DataFrame) -> DataFrame:
-    """Signatures that several sets have: signature, set_id.
+def _met_sets(rows: DataFrame) -> DataFrame:
+    """Each set that shares a signature, with the first set that has it: a, b.
 
     Sorted by signature, rows of one signature pass by one after another.
     """
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        key, first = None, np.zeros(1, dtype=np.int64)
         for batch in batches:
             keys, sets = batch["signature"].to_numpy(), batch["set_id"].to_numpy()
-            if last is not None:
-                keys, sets = np.append(last[0], keys), np.append(last[1], sets)
-            meets = (keys[1:] == keys[:-1]) & (sets[1:] != sets[:-1])
-            member = np.append(meets, False) | np.append(False, meets)
-            last = keys[-1:], sets[-1:]
-            yield pa.RecordBatch.from_arrays([pa.array(keys[member]), pa.array(sets[member])],
-                                             names=["signature", "set_id"])
+            if not len(keys):
+                continue
+            starts = np.append(key is None or keys[0] != key, keys[1:] != keys[:-1])
+            firsts = np.append(first, sets[starts])[np.cumsum(starts)]
+            key, first = keys[-1], firsts[-1:]
+            met = sets != firsts
+            yield pa.RecordBatch.from_arrays([pa.array(sets[met]), pa.array(firsts[met])],
+                                             names=["a", "b"])
 
     return (rows.select(F.explode("signatures").alias("signature"), "set_id")
             .repartition("signature").sortWithinPartitions("signature", "set_id")
-            .mapInArrow(meet, "signature long, set_id long").distinct())
+            .mapInArrow(meet, "a long, b long"))
 
 
 def _elements(documents: DataFrame, rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -163,8 +184,43 @@ def _elements(documents: DataFrame, rows: DataFrame, wanted: DataFrame, words: i
             .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
+def _least_linked(names: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """Each set with the smallest it is joined to by links, where that is another: a, b."""
+    np.fill_diagonal(linked, True)
+    least = names.copy()
+    while True:
+        after = np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
+        if (after == least).all():
+            break
+        least = after
+    joined = least != names
+    return pa.table({"a": names[joined], "b": least[joined]})
+
+
+def _compare_sketches(table: pa.Table, percent: int) -> pa.Table:
+    """Links among sets of a table whose sizes and sketches allow that they are similar."""
+    sizes = table["n_shingles"].to_numpy()
+    sketches = [np.frombuffer(x, dtype=np.uint8) for x in table["sketch"].to_pylist()]
+    lengths = np.array([len(x) for x in sketches])
+    linked = np.minimum(sizes[:, None], sizes) * 100 >= np.maximum(sizes[:, None], sizes) * percent
+    allowed = (sizes[:, None] + sizes) * (100.0 - percent) / (100.0 + percent) + 0.01
+    for length in np.unique(lengths):
+        # Each two sets are compared at the length of the shorter sketch.
+        rows = np.flatnonzero(lengths >= length)
+        folded = np.stack([np.bitwise_xor.reduce(sketches[k].reshape(-1, length)) for k in rows])
+        common = np.zeros((len(rows), len(rows)), dtype=np.float32)
+        for low in range(0, length, COLUMNS // 8):
+            bits = np.unpackbits(folded[:, low:low + COLUMNS // 8], axis=1).astype(np.float32)
+            common += bits @ bits.T
+        ones = common.diagonal()
+        shortest = np.minimum(lengths[rows][:, None], lengths[rows]) == length
+        place = np.ix_(rows, rows)
+        linked[place] &= ~shortest | (ones[:, None] + ones - 2 * common <= allowed[place])
+    return _least_linked(table["set_id"].to_numpy(), linked)
+
+
 def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """Links among the sets of a table: each set with the smallest it is joined to by links.
+    """Links among the similar sets of a table.
 
     Sets and elements make up a matrix of zeros and ones; its product with
     itself, taken over some columns at a time, counts common elements.
@@ -186,40 +242,81 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         matrix[owner[part], column[part] - low] = 1
         common += matrix @ matrix.T
     either = sizes[:, None] + sizes - common
-    linked = common * 100.0 >= either * float(percent)
-    np.fill_diagonal(linked, True)
-    least = names.copy()
-    while True:
-        after = np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
-        if (after == least).all():
-            break
-        least = after
-    joined = least != names
-    return pa.table({"a": names[joined], "b": least[joined]})
+    return _least_linked(names, common * 100.0 >= either * float(percent))
 
 
-def _linked_sets(members: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
-    """Component of each set that is linked with another: node, component.
+def _visits(sets: DataFrame, size: int) -> DataFrame:
+    """Groups in which each guest of a family meets all its sets: set_id, family, block, room.
+
+    ``sets`` has set_id, family and guest.  Sets are dealt into blocks and
+    guests also into rooms, of about ``size`` each; every two make up a group.
+    """
+    counts = sets.groupBy("family").agg(
+        F.ceil(F.count("*") / size).alias("blocks"),
+        F.greatest(F.lit(1), F.ceil(F.count_if("guest") / size)).alias("rooms"))
+    placed = sets.join(counts, "family").withColumns({
+        "block": F.pmod(F.xxhash64("set_id"), F.col("blocks")),
+        "room": F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("rooms"))})
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
-    Signatures join sets to families, and only sets of a family are compared.
-    A large family is cut into blocks, and each two blocks meet in one group.
+    return placed.select("set_id", "family", "block", each("rooms").alias("room")).unionAll(
+        placed.where("guest").select("set_id", "family", each("blocks").alias("block"), "room")
+    ).distinct()
+
+
+def _close_sets(families: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Families cut up where sketches show that sets are not similar: set_id, family.
+
+    Sizes are classed so that similar sets are at most one class apart, and
+    the sets of a class meet only each other and those of the class above.
     """
-    one = members.groupBy("signature").agg(F.min("set_id").alias("b"))
-    families = components(members.join(one, "signature").select(
-        F.col("set_id").alias("a"), "b")).withColumnRenamed("component", "family")
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = families.join(sizes, "family").select(
-        F.col("node").alias("set_id"), "family", own.alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    groups = elements.join(placed, "set_id").select(
-        "set_id", "elements", "family", F.least("own", "other").alias("low"),
-        F.greatest("own", "other").alias("high")).groupBy("family", "low", "high")
+    sketches = rows.join(families, "set_id").groupBy("set_id", "family").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).checkpoint()
+    step = math.log(100 / percent) + 0.001
+    own = F.floor(F.log("n_shingles") / step)
+    sets = sketches.select("set_id", "family", own.alias("own"), F.explode(
+        F.array(own, own - 1)).alias("class")).select(
+        "set_id", F.struct("family", "class").alias("family"),
+        (F.col("own") == F.col("class")).alias("guest"))
+    groups = sketches.drop("family").join(_visits(sets, SKETCH_SETS), "set_id").groupBy(
+        "family", "block", "room")
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare_sketches(table, percent)
 
+    return components(groups.applyInArrow(compare, "a long, b long")).select(
+        F.col("node").alias("set_id"), F.col("component").alias("family"))
+
+
+def _linked_sets(families: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Component of each set that is linked with another: node, component.
+
+    All sets of a family are compared with a few of them, which links most
+    sets of a large one.  Those outside its largest component are then
+    compared with all others.
+    """
     def compare(table: pa.Table) -> pa.Table:
         return _compare(table, percent)
 
-    return components(groups.applyInArrow(compare, "a long, b long"))
+    def links(sets: DataFrame) -> DataFrame:
+        return elements.join(_visits(sets, BLOCK_SETS), "set_id").groupBy(
+            "family", "block", "room").applyInArrow(compare, "a long, b long").checkpoint()
+
+    members = F.count("*").over(Window.partitionBy("family"))
+    sets = families.withColumn("members", members).checkpoint()
+    visitor = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("members")) < VISITORS
+    found = links(sets.select("set_id", "family", visitor.alias("guest")))
+    parts = components(found)
+    large = sets.where(F.col("members") > BLOCK_SETS)
+    large = large.join(parts, large["set_id"] == parts["node"], "left").select(
+        "set_id", "family", F.coalesce("component", "set_id").alias("part"))
+    main = large.groupBy("family", "part").count().groupBy("family").agg(
+        F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"))
+    rest = large.join(main.where("parts > 1"), "family").select(
+        "set_id", "family", (F.col("part") != F.col("main")).alias("guest")).checkpoint()
+    return parts if rest.isEmpty() else components(found.unionAll(links(rest)))
 
 
 def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -233,10 +330,12 @@ def similar_groups(documents: DataFrame, words: int = WORDS, percent: int = PERC
     """
     checkpoint_dir(documents.sparkSession)
     # Signatures outweigh the texts, so they are only shuffled and never stored as well.
-    members = _shared_signatures(_signed(documents, words, percent)).checkpoint()
+    families = components(_met_sets(_signed(documents, words, percent))).select(
+        F.col("node").alias("set_id"), F.col("component").alias("family"))
     rows = _set_ids(documents, words).checkpoint()
-    elements = _elements(documents, rows, members.select("set_id").distinct(), words).checkpoint()
-    parts = _linked_sets(members, elements, percent)
+    families = _close_sets(families, rows, percent)
+    elements = _elements(documents, rows, families.select("set_id"), words).checkpoint()
+    parts = _linked_sets(families, elements, percent)
     rows = rows.join(parts, rows["set_id"] == parts["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
     least = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))

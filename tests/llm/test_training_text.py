@@ -252,6 +252,35 @@ def test_similar_texts_equal_all_pairs(spark, odd, none):
     assert similar_texts.drop_similar(none).count() == 0
 
 
+def test_signatures_are_fewer_than_elements():
+    rng = np.random.default_rng(3)
+    sets = [rng.integers(0, 1 << 63, size, dtype=np.uint64) for size in range(100, 1000, 7)]
+    signed = sum(len(similar_texts.signatures(x, 80)) for x in sets)
+    assert signed < 0.85 * sum(map(len, sets))
+
+
+def test_similar_texts_in_families_of_many_blocks(spark, monkeypatch):
+    """Chains of near copies and texts that only share a passage, cut into very small blocks."""
+    monkeypatch.setattr(similar_texts, "BLOCK_SETS", 8)
+    monkeypatch.setattr(similar_texts, "SKETCH_SETS", 16)
+    monkeypatch.setattr(similar_texts, "VISITORS", 2)
+    rows, passage, chain = [], prose("shared", 60), prose("chain", 100)
+    for k in range(40):
+        rows.append((len(rows), " ".join(chain)))
+        chain = chain[4:] + prose(f"next {k}", 4)
+        rows.append((len(rows), " ".join(passage + prose(f"own {k}", 12 + k))))
+    found = {r["doc_id"]: r["component_id"] for r in similar_texts.similar_groups(
+        spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()}
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in (t.split() for _, t in rows)]
+    least = list(range(len(rows)))
+    for _ in rows:
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets[:a]):
+                if 100 * len(one & other) >= 80 * len(one | other):
+                    least[a] = least[b] = min(least[a], least[b])
+    assert [found[k] for k in range(len(rows))] == least
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101)], "a long, b long")
     found = {r["node"]: r["component"] for r in components(edges).collect()}
