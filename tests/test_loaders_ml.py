@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import ml
@@ -114,6 +115,18 @@ def test_model_learns_a_planted_signal_and_survives_reload(spark, scratch):
     assert ml.confusion_matrix(held).agg(F.sum("rows")).first()[0] == held.count()
 
 
+def test_forests_keep_the_place_of_rows_and_grow_the_same_trees(spark):
+    rows = spark.range(2000).select(
+        array_to_vector(F.array(F.rand(3), F.rand(4))).alias("features"), F.rand(5).alias("x"))
+    rows = rows.select("features", (F.col("x") < vector_to_array("features")[0]).cast("int")
+                       .alias("label")).checkpoint()
+    forest = ml.ModelSpec("rf", 5, 6).estimator()
+    assert forest.getCacheNodeIds()
+    walking = forest.copy().setCacheNodeIds(False)
+    assert [t.toDebugString.split("\n", 1)[1] for t in forest.fit(rows).trees] == \
+        [t.toDebugString.split("\n", 1)[1] for t in walking.fit(rows).trees]
+
+
 def test_conform_table_defaults_generated_and_checks(spark):
     from pyspark.sql.types import StructType
     schema = StructType.fromDDL("id string, available double, pending double, "
