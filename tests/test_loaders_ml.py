@@ -7,10 +7,13 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import features as feat
 from ledgerlake.operators import ml
+from ledgerlake.plans import models
 from ledgerlake.sources import loaders
 
 UTC = _dt.timezone.utc
@@ -127,6 +130,21 @@ def test_forests_keep_the_place_of_rows_and_grow_the_same_trees(spark):
         [t.toDebugString.split("\n", 1)[1] for t in walking.fit(rows).trees]
 
 
+def test_tuning_encodes_features_once(spark, monkeypatch):
+    rows = spark.range(400).select(
+        F.col("id").cast("string").alias("transaction_id"),
+        (F.col("id") % 3 == 0).cast("int").alias("label"),
+        *[(F.col("id") % 7).cast("double").alias(c) for c in feat.FRAUD_NUMERIC],
+        *[(F.col("id") % 2).cast("string").alias(c) for c in feat.FRAUD_CATEGORICAL])
+    monkeypatch.setattr(models, "fraud_features", lambda *_: rows)
+    fitted, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, d: fitted.append(1) or fit(self, d))
+    grid = {"numTrees": [2, 3], "maxDepth": [2], "minInstancesPerNode": [1]}
+    found = models.tune_fraud_model(spark, "", folds=2, grid=grid).collect()
+    assert {r.num_trees for r in found} == {2, 3}
+    assert len(fitted) == len(feat.FRAUD_CATEGORICAL)
+
+
 def test_conform_table_defaults_generated_and_checks(spark):
     from pyspark.sql.types import StructType
     schema = StructType.fromDDL("id string, available double, pending double, "
