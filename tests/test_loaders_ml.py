@@ -145,6 +145,13 @@ def test_tuning_encodes_features_once(spark, monkeypatch):
     assert len(fitted) == len(feat.FRAUD_CATEGORICAL)
 
 
+def test_score_drift_reads_dates_with_the_features(spark, sf0001):
+    drift = models.score_drift(spark, sf0001)
+    assert "Join" not in drift._jdf.queryExecution().optimizedPlan().toString()
+    assert drift.agg(F.sum("scored_rows")).first()[0] == models.fraud_features(
+        spark, sf0001).count()
+
+
 def test_conform_table_defaults_generated_and_checks(spark):
     from pyspark.sql.types import StructType
     schema = StructType.fromDDL("id string, available double, pending double, "
