@@ -154,3 +154,14 @@ def test_loan_status_and_delinquency_bands(spark):
     sev = {r.loan_id: r.severity for r in cleanse.loans_delinquent(
         cleanse.loans_clean(df)).collect()}
     assert sev == {"D30": "Minor", "D91": "Critical", "D95": "Critical"}
+
+
+def test_transactions_known_to_be_unique_are_not_deduplicated_again(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/bank_transactions.parquet")
+    once = raw.dropDuplicates(["transaction_id"]).checkpoint()
+    lean = cleanse.transactions_clean(once, unique=True)
+    assert "_dedupe_rn" not in lean._jdf.queryExecution().toString()
+    whole = cleanse.transactions_clean(once)
+    assert lean.count() == whole.count() > 0
+    columns = ["transaction_id", "transactions_24h", "merchant_name_clean"]
+    assert lean.select(columns).exceptAll(whole.select(columns)).isEmpty()
