@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -287,6 +288,23 @@ def test_components_of_a_long_path(spark):
     assert found == {**{k: 0 for k in range(61)}, 100: 100, 101: 100}
 
 
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    kept = {name: spark.conf.get(name) for name in (
+        "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = len(list(folder.rglob("part-*")))
+    try:
+        for name, value in zip(kept, ("60", "false")):
+            spark.conf.set(name, value)
+        edges = spark.createDataFrame([(k, k + 1) for k in range(20)], "a long, b long")
+        assert {r["component"] for r in components(edges).collect()} == {0}
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+    # The first edges have a file for each partition, those of later rounds one for each core.
+    assert len(list(folder.rglob("part-*"))) - before < 2 * 60
+
+
 def test_language_model_is_normalised_and_beats_counts(spark, none):
     rows = [(k, " ".join(w for x in prose(k % 7, 40) for w in ("the", x)), "", "", 0, "")
             for k in range(60)]
