@@ -8,9 +8,12 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.masks import Principal, mask_email
-from ledgerlake.operators import history
+from ledgerlake.operators import dedupe, history
+from ledgerlake.operators.dedupe import latest_per_key
+from ledgerlake.operators.windows import trailing_counts
 from ledgerlake.sources import loaders
 from ledgerlake.sources.schemas import column_names
+from ledgerlake.sources.stored import StoredTables
 from ledgerlake.streaming import cdc
 
 
@@ -60,3 +63,49 @@ def test_email_without_domain_stays_hidden(spark):
     who = Principal("CUSTOMER_SERVICE")
     row = spark.range(1).select(mask_email(F.lit("jane.doe.example"), who).alias("m")).first()
     assert row["m"] == "jan***@"
+
+
+def test_latest_rows_by_part_are_those_by_key(spark, monkeypatch):
+    # Made-up versions: "b" moves to an earlier day, "c" has no day at first, one key is missing.
+    versions = spark.createDataFrame(
+        [("a", "1", 1), ("a", "1", 2), ("b", "3", 1), ("b", "2", 5), ("b", "3", 4), ("c", "x", None),
+         ("c", "4", 3), (None, "1", 1), (None, "2", 2)], "id string, part string, n int").withColumn(
+        "updated_at", F.timestamp_seconds("n"))
+    expected = sorted(latest_per_key(versions, "id").collect(), key=str)
+    for most in (dedupe.MOVED_KEYS, 0):
+        monkeypatch.setattr(dedupe, "MOVED_KEYS", most)
+        found = dedupe.latest_by_part(versions, "id", "part", 2)
+        assert sorted(found.collect(), key=str) == expected
+        assert found.columns == versions.columns
+
+
+def test_trailing_counts_by_day_shuffle_whole_rows_once(spark):
+    rows = spark.createDataFrame(
+        [(k % 3 or None, k * 20_000, float(k), "wide") for k in range(40)] + [(1, None, 1.0, "wide")],
+        "customer_id int, s int, amount double, note string").withColumn(
+        "at", F.timestamp_seconds("s"))
+
+    def counted(**how):
+        return trailing_counts(rows, "customer_id", "at", 86400, "amount", sum_name="total", **how)
+
+    by_day = counted(day_shares=2)
+    assert sorted(by_day.collect(), key=str) == sorted(counted().collect(), key=str)
+    # Rows leave the only shuffle that has all columns by day, so each day is in two tasks at most.
+    tasks = by_day.select(F.to_date("at").alias("day"), F.spark_partition_id().alias("task"))
+    tasks = tasks.groupBy("day").agg(F.count_distinct("task").alias("tasks"))
+    assert tasks.agg(F.max("tasks")).first()[0] <= 2
+
+
+def test_stored_transactions_have_one_file_a_day(spark, tmp_path):
+    rows = spark.range(400).select(
+        F.concat(F.lit("t"), "id").alias("transaction_id"), (F.col("id") % 7).alias("customer_id"),
+        F.timestamp_seconds(F.col("id") * 600).alias("transaction_date"),
+        F.lit(None).cast("timestamp").alias("updated_at"))
+    part = F.to_date("transaction_date").cast("string")
+    stored = StoredTables(spark, str(tmp_path))
+    new = dedupe.latest_by_part(rows.withColumn("part", part), "transaction_id", "part", 1)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    stored.write("latest", new, "part", arranged=True)
+    assert all(len(list(day.glob("*.parquet"))) == 1 for day in (tmp_path / "latest").glob("part=*"))
+    assert stored.read("latest").count() == 400
