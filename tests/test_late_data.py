@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.masks import Principal, mask_email
@@ -109,3 +110,5 @@ def test_stored_transactions_have_one_file_a_day(spark, tmp_path):
     stored.write("latest", new, "part", arranged=True)
     assert all(len(list(day.glob("*.parquet"))) == 1 for day in (tmp_path / "latest").glob("part=*"))
     assert stored.read("latest").count() == 400
+    group = pq.ParquetFile(next((tmp_path / "latest").rglob("*.parquet"))).metadata.row_group(0)
+    assert group.column(0).compression == "ZSTD"
