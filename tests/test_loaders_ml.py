@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import features as feat
 from ledgerlake.operators import ml
-from ledgerlake.plans import models
+from ledgerlake.plans import models, predictions
 from ledgerlake.sources import loaders
 
 UTC = _dt.timezone.utc
@@ -166,3 +167,23 @@ def test_conform_table_defaults_generated_and_checks(spark):
     rows = {r.id: r for r in ok.collect()}
     assert set(rows) == {"a"} and rows["a"].total == 12.5 and rows["a"].status == "ACTIVE"
     assert {r.failed_rule for r in bad.collect()} == {"id_not_null", "non_negative"}
+
+
+@pytest.mark.parametrize("job", ["model_evaluation"])
+def test_prediction_models_are_trained_side_by_side(spark, sf0001, scratch, monkeypatch, job):
+    small = {name: model._replace(spec=ml.ModelSpec("rf", 2, 2))
+             for name, model in predictions.MODELS.items()}
+    monkeypatch.setattr(predictions, "MODELS", small)
+    together, fit = Barrier(len(small), timeout=90), ml.fit
+    built, build = [], predictions.build_customer_360
+
+    def fit_with_the_others(*args):
+        together.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(ml, "fit", fit_with_the_others)
+    monkeypatch.setattr(predictions, "build_customer_360",
+                        lambda tables: built.append(1) or build(tables))
+    found = getattr(predictions, job)(spark, sf0001, folder=scratch).collect()
+    assert {r.model for r in found} == set(small)
+    assert len(built) == 1
