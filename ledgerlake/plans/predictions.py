@@ -159,8 +159,7 @@ def nightly_predictions(spark: SparkSession, source_dir: str, as_of=None,
         except Exception:
             log.exception("%s has failed", name)
 
-    for name in MODELS:
-        apply(name)
+    _side_by_side(spark, apply)
     reports = []
     for name in MODELS:
         if stored.has(f"{name}_predictions"):

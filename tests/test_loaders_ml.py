@@ -169,7 +169,7 @@ def test_conform_table_defaults_generated_and_checks(spark):
     assert {r.failed_rule for r in bad.collect()} == {"id_not_null", "non_negative"}
 
 
-@pytest.mark.parametrize("job", ["model_evaluation"])
+@pytest.mark.parametrize("job", ["model_evaluation", "nightly_predictions"])
 def test_prediction_models_are_trained_side_by_side(spark, sf0001, scratch, monkeypatch, job):
     small = {name: model._replace(spec=ml.ModelSpec("rf", 2, 2))
              for name, model in predictions.MODELS.items()}
